@@ -39,19 +39,44 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def row_bound(rows: DataFrame) -> int:
+    """Rows of ``rows``: an upper bound on its number of groups. On a
+    materialized frame this count is answered from Parquet footers."""
+    return rows.count()
+
+
+def small_stats(
+    stats: DataFrame,
+    purpose: str,
+    bound: int | None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Prepare one-row-per-group statistics for joining back to the rows.
+
+    When ``bound`` (the rows the statistics were aggregated from) is within
+    the broadcast limit, the groups are too, so the statistics are broadcast
+    as they are, inside the same plan. Otherwise they are written once and
+    counted, and broadcast only if that count is within the limit; a larger
+    table is joined with a shuffle, where adaptive execution splits hot keys.
+    """
+    if bound is not None and bound <= max_broadcast_rows:
+        return F.broadcast(stats)
+    return broadcast_if_small(materialize(stats, purpose), max_broadcast_rows)
+
+
 def join_group_stats(
     rows: DataFrame,
     stats: DataFrame,
     keys: Sequence[str],
     purpose: str = "group-stats",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Inner-join one row of statistics per group onto every row of the group.
 
     Rows whose keys are null never match, so they drop out.
     """
-    stats = broadcast_if_small(materialize(stats, purpose), max_broadcast_rows)
-    return rows.join(stats, list(keys), "inner")
+    return rows.join(small_stats(stats, purpose, bound, max_broadcast_rows), list(keys), "inner")
 
 
 def not_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,11 +126,12 @@ def exact_median_mad(
     the sales are read once.
     """
     keys = list(keys)
-    hist = materialize(
-        rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count")), "price-histogram"
-    )
+    bound = row_bound(rows)
+    hist = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
+    if bound > max_broadcast_rows:
+        hist = materialize(hist, "price-histogram")
     med = lower_median_from_histogram(hist, keys, value, "_count", "median_y")
-    med = broadcast_if_small(materialize(med, "group-median"), max_broadcast_rows)
+    med = small_stats(med, "group-median", bound, max_broadcast_rows)
     dev = (
         hist.join(med.select(*keys, "median_y"), keys, "inner")
         .groupBy(*keys, F.abs(F.col(value) - F.col("median_y")).alias("_dev"))
@@ -135,7 +161,7 @@ def approx_median_mad(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, 0.5, accuracy).cast("double").alias("median_y"),
     )
-    med = broadcast_if_small(materialize(med, "approx-median"), max_broadcast_rows)
+    med = small_stats(med, "approx-median", row_bound(rows), max_broadcast_rows)
     mad = (
         rows.join(med.select(*keys, "median_y"), keys, "inner")
         .groupBy(*keys)

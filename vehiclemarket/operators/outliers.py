@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from vehiclemarket import schemas as S
 from vehiclemarket.operators.groups import (
     approx_median_mad,
-    broadcast_if_small,
     exact_median_mad,
     join_group_stats,
     materialize,
     not_null_keys,
+    row_bound,
 )
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS
 
@@ -47,7 +47,7 @@ def score_z(
     stats = rows.groupBy(*keys).agg(
         F.avg("price").alias("price_mean"), F.stddev_samp("price").alias("price_stddev")
     )
-    scored = join_group_stats(rows, stats, keys, "z-stats", max_broadcast_rows)
+    scored = join_group_stats(rows, stats, keys, "z-stats", max_broadcast_rows, row_bound(rows))
     sd = F.col("price_stddev")
     z = F.when(sd == 0, F.lit(0.0)).otherwise(F.abs((F.col("price") - F.col("price_mean")) / sd))
     return scored.withColumn("z_index", z)
@@ -90,7 +90,7 @@ def score_mod_z(
     medians = (approx_median_mad if approximate else exact_median_mad)(
         rows, keys, "price", max_broadcast_rows=max_broadcast_rows
     ).drop("n")
-    scored = join_group_stats(rows, medians, keys, "mod-z-stats", max_broadcast_rows)
+    scored = join_group_stats(rows, medians, keys, "mod-z-stats", max_broadcast_rows, row_bound(rows))
     deviation = F.col("price") - F.col("median_y")
     mad = F.col("median_abs_deviation_y")
     score = F.when(mad == 0, F.lit(0.0)).otherwise(F.lit(S.MOD_Z_FACTOR) * deviation / mad)
@@ -180,8 +180,11 @@ def score_cooks_distance(
     """
     keys = list(keys)
     rows = not_null_keys(rows, keys)
-    line = materialize(_line_stats(rows, keys), "cooks-line")
-    with_line = rows.join(broadcast_if_small(line, max_broadcast_rows), keys, "inner")
+    bound = row_bound(rows)
+    line = _line_stats(rows, keys)
+    if bound > max_broadcast_rows:
+        line = materialize(line, "cooks-line")
+    with_line = join_group_stats(rows, line, keys, "cooks-line", max_broadcast_rows, bound)
     mean_d = (
         with_line.withColumn("_d", _cooks_distance())
         .groupBy(*keys)
@@ -189,7 +192,7 @@ def score_cooks_distance(
     )
     # The line and the mean distance travel together in one join.
     stats = line.join(mean_d, keys, "inner")
-    scored = join_group_stats(rows, stats, keys, "cooks-stats", max_broadcast_rows)
+    scored = join_group_stats(rows, stats, keys, "cooks-stats", max_broadcast_rows, bound)
     d = _cooks_distance()
     limit = F.lit(S.COOKS_FACTOR) * F.col("cook_distance_mean")
     return (
