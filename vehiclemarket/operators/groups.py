@@ -1,8 +1,8 @@
 """Per-group statistics put back on each row, and exact or approximate group
 medians, all without gathering a group's rows in one task.
 
-The reference shape is "aggregate, then join the aggregate back to the rows".
-A window over the group keys would do the same in one shuffle, but it puts a
+Every outlier method needs statistics of a row's whole group on the row.
+A window over the group keys would give them in one shuffle, but it puts a
 whole group in one task; with one vehicle type holding a large share of all
 sales that task would hold that share of the data. Here the aggregate is
 partial (map-side) and tiny, and the rows are never shuffled for it: the

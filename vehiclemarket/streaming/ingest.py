@@ -125,13 +125,17 @@ def greatest_copy_function():
                     best = row
         if best == current:
             return
-        out = []
-        if current is not None:
-            out.append((current[3], current[6], current[0], current[1], -1))
-        out.append((best[3], best[6], best[0], best[1], 1))
+        rows = [best] if current is None else [current, best]
+        signs = [1] if current is None else [-1, 1]
         state.update(best)
-        yield pd.DataFrame(out, columns=["ymmt_id", "year_month", "price", "miles", "sign"]).astype(
-            {"price": "Int64", "miles": "Int64", "sign": "int32"}
+        yield pd.DataFrame(
+            {
+                "ymmt_id": [r[3] for r in rows],
+                "year_month": [r[6] for r in rows],
+                "price": [r[0] for r in rows],
+                "miles": [r[1] for r in rows],
+                "sign": signs,
+            }
         )
 
     return keep_greatest_copy
