@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vehiclemarket.operators import clean as C
 from vehiclemarket.operators import outliers as O
 from vehiclemarket.operators.groups import materialize, not_null_keys
+from vehiclemarket.plans import market as MK
 from vehiclemarket.plans import reports as R
 from vehiclemarket.plans import summaries as SM
 from vehiclemarket.sources.tables import sale_history
@@ -211,3 +212,22 @@ def summary_base_as_of(
     elif isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     return SM.summary_base(sale_history(spark, data_dir), "z_score", as_of=as_of)
+
+
+# -- market views ---------------------------------------------------------------------
+
+
+def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month mean price per vehicle type, after z_score rejection."""
+    return MK.monthly_price_trend(SM.summary_over_time(sale_history(spark, data_dir), "z_score"))
+
+
+def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's z_score-cleaned mean price against the type's mean over all
+    states, per trailing window; the sales are cleaned once for both."""
+    sales = sale_history(spark, data_dir)
+    anchor = C.anchor_date(sales)
+    clean = materialize(C.clean_sales(sales).select("date", "price", "miles", "ymmt_id", "state"), "clean-sales")
+    base = SM.summary_base(sales, "z_score", anchor, clean=clean)
+    by_state = SM.summary_by_state(sales, "z_score", anchor, clean=clean)
+    return MK.state_price_index(by_state, base)

@@ -27,7 +27,10 @@ def compute_summaries(
     """The three summaries for one method, from one cleaned copy of ``sales``."""
     method = resolve_method(method)
     anchor = anchor_date(sales)
-    clean = materialize(clean_sales(sales), "clean-sales")
+    # The summaries read no VIN, zip or prefix; they are not written.
+    clean = materialize(
+        clean_sales(sales).select("date", "price", "miles", "ymmt_id", "state", "year_month"), "clean-sales"
+    )
     return {
         "summary_base": SM.summary_base(sales, method, anchor, approximate, clean=clean),
         "summary_by_state": SM.summary_by_state(sales, method, anchor, approximate, clean=clean),

@@ -42,7 +42,8 @@ def windowed_sales(
     anchor = as_of if as_of is not None else anchor_date(sales)
     rows = clean if clean is not None else clean_sales(sales)
     tagged = not_null_keys(trailing_window_sales(rows, anchor, tuple(windows)), group_keys)
-    return materialize(tagged, "window-sales")
+    # Only what the outlier passes and the measures read is written.
+    return materialize(tagged.select("date", "price", "miles", *group_keys, "month_window"), "window-sales")
 
 
 def windowed_summary(
@@ -99,7 +100,8 @@ def summary_by_state(
 def monthly_sales(sales: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """Clean sales with a vehicle type and a month label, written once."""
     rows = clean if clean is not None else clean_sales(sales)
-    return materialize(not_null_keys(rows, ["ymmt_id", "year_month"]), "monthly-sales")
+    keyed = not_null_keys(rows, ["ymmt_id", "year_month"])
+    return materialize(keyed.select("price", "miles", "ymmt_id", "year_month"), "monthly-sales")
 
 
 def summary_over_time(
