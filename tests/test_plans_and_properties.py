@@ -7,6 +7,8 @@ import datetime as dt
 import io
 import math
 
+from pyspark.sql import functions as F
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -111,3 +113,26 @@ def test_histogram_median_is_the_lower_median(spark, groups):
         mad = sorted(abs(p - median) for p in prices)[k]
         r = got[f"type{g}"]
         assert r.median_y == median and r.median_abs_deviation_y == mad and r.n == len(prices)
+
+
+def test_window_prunes_month_partitions_of_a_stored_table(spark, sf0001):
+    import re
+    import uuid
+
+    from vehiclemarket.functions.columns import label_month_start
+    from vehiclemarket.plans import summaries as SM
+    from vehiclemarket.plans import warehouse as W
+
+    db = f"prune_{uuid.uuid4().hex[:8]}"
+    W.create_database(spark, db)
+    table = f"`{db}`.`sales`"
+    W.append_sales(T.sale_history(spark, sf0001), table)
+    sales = W.read_sales(spark, table)
+    anchor = anchor_date(sales)
+    pruned = SM.windowed_sales(sales, ["ymmt_id"], anchor, prune_partitions=True)
+    plain = SM.windowed_sales(sales, ["ymmt_id"], anchor)
+    assert sorted(pruned.collect()) == sorted(plain.collect())
+    bound = sales.where(label_month_start("year_month") >= F.lit(anchor.replace(day=1)))
+    scan = plan_of(clean_sales(bound))
+    assert re.search(r"PartitionFilters: \[[^\]]*year_month", scan)
+    W.drop_database(spark, db)

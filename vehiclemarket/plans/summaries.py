@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from vehiclemarket import schemas as S
 from vehiclemarket.functions.aggregates import measure_aggregates
-from vehiclemarket.operators.clean import anchor_date, clean_sales, trailing_window_sales
+from vehiclemarket.functions.columns import label_month_start
+from vehiclemarket.operators.clean import (
+    anchor_date,
+    clean_sales,
+    trailing_window_sales,
+    window_cutoffs,
+)
 from vehiclemarket.operators.groups import materialize, not_null_keys
 from vehiclemarket.operators.outliers import reject_outliers, resolve_method
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS
@@ -31,6 +37,7 @@ def windowed_sales(
     as_of: dt.date | None = None,
     windows: Sequence[int] = S.MONTH_WINDOWS,
     clean: DataFrame | None = None,
+    prune_partitions: bool = False,
 ) -> DataFrame:
     """Clean sales of the trailing windows, tagged with ``month_window``, with
     null group keys removed, written once so that the outlier passes re-read
@@ -38,8 +45,16 @@ def windowed_sales(
 
     The anchor is ``as_of`` or else the latest date of the whole stored table,
     before cleaning. ``clean`` may pass already cleaned sales.
+
+    ``prune_partitions`` adds a bound on the month label, so that a table
+    partitioned by ``year_month`` reads only the months from the widest
+    window's cutoff on. Use it only where labels are derived from dates, as
+    in tables this library writes.
     """
     anchor = as_of if as_of is not None else anchor_date(sales)
+    if prune_partitions and anchor is not None and clean is None:
+        first_month = window_cutoffs(anchor, tuple(windows))[max(windows)].replace(day=1)
+        sales = sales.where(label_month_start("year_month") >= F.lit(first_month))
     rows = clean if clean is not None else clean_sales(sales)
     tagged = not_null_keys(trailing_window_sales(rows, anchor, tuple(windows)), group_keys)
     # Only what the outlier passes and the measures read is written.
@@ -74,10 +89,11 @@ def summary_base(
     approximate: bool = False,
     clean: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    prune_partitions: bool = False,
 ) -> DataFrame:
     """Per vehicle type: the trailing 3- and 6-month market price statistics."""
     method = resolve_method(method)
-    rows = windowed_sales(sales, ["ymmt_id"], as_of, clean=clean)
+    rows = windowed_sales(sales, ["ymmt_id"], as_of, clean=clean, prune_partitions=prune_partitions)
     out = windowed_summary(rows, ["ymmt_id"], method, approximate, max_broadcast_rows)
     return out.select([F.col(f.name).cast(f.dataType) for f in S.SUMMARY_BASE.fields])
 
@@ -89,10 +105,13 @@ def summary_by_state(
     approximate: bool = False,
     clean: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    prune_partitions: bool = False,
 ) -> DataFrame:
     """Per vehicle type and state; sales without a state are left out."""
     method = resolve_method(method)
-    rows = windowed_sales(sales, ["ymmt_id", "state"], as_of, clean=clean)
+    rows = windowed_sales(
+        sales, ["ymmt_id", "state"], as_of, clean=clean, prune_partitions=prune_partitions
+    )
     out = windowed_summary(rows, ["ymmt_id", "state"], method, approximate, max_broadcast_rows)
     return out.select([F.col(f.name).cast(f.dataType) for f in S.SUMMARY_BY_STATE.fields])
 
