@@ -48,13 +48,15 @@ def windowed_sales(
 
     ``prune_partitions`` adds a bound on the month label, so that a table
     partitioned by ``year_month`` reads only the months from the widest
-    window's cutoff on. Use it only where labels are derived from dates, as
-    in tables this library writes.
+    window's cutoff on, plus the partition without a label. Use it only where
+    every non-null label is its row's sale month, as in tables this library
+    writes.
     """
     anchor = as_of if as_of is not None else anchor_date(sales)
     if prune_partitions and anchor is not None and clean is None:
         first_month = window_cutoffs(anchor, tuple(windows))[max(windows)].replace(day=1)
-        sales = sales.where(label_month_start("year_month") >= F.lit(first_month))
+        recent = label_month_start("year_month") >= F.lit(first_month)
+        sales = sales.where(F.col("year_month").isNull() | recent)
     rows = clean if clean is not None else clean_sales(sales)
     tagged = not_null_keys(trailing_window_sales(rows, anchor, tuple(windows)), group_keys)
     # Only what the outlier passes and the measures read is written.
