@@ -2,9 +2,10 @@
 
 ``import_sales`` is the one-shot import: every run appends every dump it is
 given, so running it twice stores each sale twice (the summaries de-duplicate
-by VIN and date). ``import_dump_files_once`` treats each dump file as a unit
-and records loaded files in a load log, so reruns and restarts skip what is
-already stored.
+by VIN and date). ``import_dump_files_once`` treats each dump file as a unit:
+the unit is written as a load whose id derives from its file names, so
+writing it again replaces it, and loaded files are recorded in a load log, so
+reruns and restarts skip what is already stored.
 """
 
 from __future__ import annotations
@@ -104,10 +105,12 @@ def import_dump_files_once(
 ) -> int:
     """Import each dump file exactly once, in landing order.
 
-    A unit of ``files_per_unit`` files is appended and then recorded in the
-    load log; a run that stops between units loses nothing, and the next run
-    starts at the first unrecorded file. Returns the number of units loaded.
-    ``stop_after_units`` ends the run early, as an interrupted run would.
+    A unit of ``files_per_unit`` files is written as one load and then
+    recorded in the load log. The next run starts at the first unrecorded
+    file; a unit whose write committed but whose record did not is written
+    again under the same load id, which replaces it rather than adding it
+    twice. Returns the number of units loaded. ``stop_after_units`` ends the
+    run early, as an interrupted run would.
     """
     W.create_database(spark, wh.database, database_location)
     catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
@@ -120,7 +123,7 @@ def import_dump_files_once(
             break
         lines = dump_rows.where(F.col("dump_file").isin(unit))
         batch = materialize(import_rows(parse_sale_dumps(lines), catalog, zips, max_broadcast_rows), "import-unit")
-        W.append_sales(batch, wh.sales_table)
+        W.write_load(batch, wh.sales_table, W.stable_load_id("files", *unit))
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         counts = (
             lines.groupBy("dump_file")

@@ -8,8 +8,12 @@ partition folders only; rows never pass through the driver.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import hashlib
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,12 @@ from vehiclemarket.functions.columns import label_month_start
 from vehiclemarket.operators.groups import materialize
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LOAD_COLUMN = "load_id"
+
+
+def unescape_path_name(value: str) -> str:
+    """Partition values are %-escaped in paths and partition listings."""
+    return unquote(value)
 
 
 @dataclass(frozen=True)
@@ -57,21 +67,59 @@ def store_once(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def append_sales(sales: DataFrame, table: str) -> None:
-    """Append sales to the month-partitioned sale table, creating it if needed.
-
-    Rows are rebalanced on the month label first, so each month is written
-    as a few files of the advisory size rather than one file per task, while
-    adaptive execution still splits a month that is large.
+@contextlib.contextmanager
+def _dynamic_partition_overwrite(spark: SparkSession):
+    """Overwrite only the partitions a write holds, for the writes in this
+    block, whatever the session's own setting."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def write_load(sales: DataFrame, table: str, load_id: str) -> None:
+    """Write one load of sales into the month-partitioned sale table, creating
+    the table if needed.
+
+    Below each month the table has one partition per load (``load_id``).
+    A load's rows replace whatever that load wrote before, so writing the same
+    load again, after a stop or a replayed micro-batch, never stores it twice;
+    other loads are untouched. Rows are rebalanced on the month first, so each
+    month becomes a few files of the advisory size while adaptive execution
+    still splits a large month.
     """
-    (
+    rows = (
         sales.select(S.SALE_COLUMNS)
+        .withColumn(LOAD_COLUMN, F.lit(load_id))
         .hint("rebalance", "year_month")
-        .write.mode("append")
-        .format("parquet")
-        .partitionBy("year_month")
-        .saveAsTable(table)
     )
+    spark = sales.sparkSession
+    if not table_exists(spark, table):
+        rows.write.format("parquet").partitionBy("year_month", LOAD_COLUMN).saveAsTable(table)
+        return
+    with _dynamic_partition_overwrite(spark):
+        rows.write.insertInto(table, overwrite=True)
+
+
+def new_load_id(kind: str = "append") -> str:
+    return f"{kind}-{uuid.uuid4().hex[:16]}"
+
+
+def stable_load_id(kind: str, *names: str) -> str:
+    """The same id for the same unit of input, on every run."""
+    digest = hashlib.sha1("\n".join(sorted(names)).encode("utf-8")).hexdigest()[:20]
+    return f"{kind}-{digest}"
+
+
+def append_sales(sales: DataFrame, table: str) -> None:
+    """Append sales as a new load: every call adds its rows again."""
+    write_load(sales, table, new_load_id())
 
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -80,16 +128,26 @@ def read_sales(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(S.SALE_COLUMNS)
 
 
-def partition_labels(spark: SparkSession, table: str) -> list[str | None]:
-    """Month labels of the table's partitions (None for undated rows), from
-    catalog metadata only."""
+def partition_specs(spark: SparkSession, table: str) -> list[dict[str, str | None]]:
+    """Partition specs of the table from catalog metadata only, e.g.
+    {"year_month": "2025-3", "load_id": "append-..."}; None for the partition
+    of undated rows."""
     out = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        value = row[0].split("=", 1)[1]
-        out.append(None if value == NULL_PARTITION else value)
+        spec = {}
+        for part in row[0].split("/"):
+            key, value = part.split("=", 1)
+            spec[key] = None if value == NULL_PARTITION else unescape_path_name(value)
+        out.append(spec)
     return out
 
 
+def partition_labels(spark: SparkSession, table: str) -> list[str | None]:
+    """Distinct month labels of the table's partitions (None for undated rows)."""
+    labels = {spec["year_month"] for spec in partition_specs(spark, table)}
+    return sorted(labels, key=lambda v: (v is None, v or ""))
+
+
 def retention_cutoff(as_of: dt.date, months: int = S.RETENTION_MONTHS) -> dt.date:
     """First day of the oldest month kept: as_of's month minus ``months``."""
     index = as_of.year * 12 + as_of.month - 1 - months
@@ -119,10 +177,11 @@ def expire_partitions(
         )
     )
     report = materialize(report, "retention-report")
-    expired = report.where(~F.col("kept")).select("year_month").collect()
-    for row in expired:
-        label = row["year_month"].replace("'", "")
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year_month = '{label}')")
+    expired = {row["year_month"] for row in report.where(~F.col("kept")).select("year_month").collect()}
+    for spec in partition_specs(spark, table):
+        if spec["year_month"] in expired:
+            where = ", ".join(f"{k} = '{v.replace(chr(39), '')}'" for k, v in spec.items())
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({where})")
     return report
 
 

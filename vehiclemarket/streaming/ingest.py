@@ -5,8 +5,9 @@ their progress in a checkpoint folder: a stopped job restarts where it left
 off. ``trigger_once`` processes whatever has landed and stops, which suits a
 scheduled run; without it the query keeps running.
 
-* ``start_sale_import`` appends each micro-batch, parsed and keyed, to the
-  month-partitioned sale table. A late sale joins its own month partition.
+* ``start_sale_import`` writes each micro-batch, parsed and keyed, to the
+  month-partitioned sale table. A late sale joins its own month partition,
+  and a replayed batch replaces its own earlier write.
 * ``start_monthly_totals`` keeps running sale counts and price totals per
   vehicle type and sale month. The kept copy of each (vin, date) lives in the
   streaming state store; when a later copy wins, the job retracts the old
@@ -48,9 +49,6 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
 # -- continuous import into the sale table ------------------------------------------
 
 
-BATCH_LOG_SCHEMA = "batch_id bigint, rows bigint"
-
-
 def start_sale_import(
     spark: SparkSession,
     landing_dir: str,
@@ -63,23 +61,15 @@ def start_sale_import(
 ) -> StreamingQuery:
     """Start the continuous import. Malformed lines are dropped.
 
-    Each micro-batch is appended and then its id is recorded in a batch log
-    table; a batch the log already holds is skipped when the stream replays
-    it after a restart.
+    Each micro-batch is written as one load whose id derives from the
+    checkpoint and the batch id. A batch that the stream replays after a
+    restart is written under the same id and replaces its earlier write, so
+    no batch is stored twice.
     """
-    log_table = wh.table("stream_import_batches")
-    if not W.table_exists(spark, log_table):
-        spark.createDataFrame([], BATCH_LOG_SCHEMA).write.mode("ignore").format("parquet").saveAsTable(log_table)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        seen = spark.table(log_table).where(F.col("batch_id") == batch_id).limit(1).count()
-        if seen:
-            return
         rows = import_rows(parse_sale_dumps(batch), vehicle_types, zip_states)
-        W.append_sales(rows, wh.sales_table)
-        spark.createDataFrame([(batch_id, batch.count())], BATCH_LOG_SCHEMA).write.mode(
-            "append"
-        ).format("parquet").saveAsTable(log_table)
+        W.write_load(rows, wh.sales_table, W.stable_load_id("stream", checkpoint_dir, str(batch_id)))
 
     writer = (
         dump_stream(spark, landing_dir, files_per_batch)
