@@ -89,3 +89,10 @@ def dump_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_band_position(spark: SparkSession, data_dir: str) -> DataFrame:
     imported = materialize(import_rows(spark, data_dir), "import-batch")
     return Q.price_band_position(imported, T.served_summary(spark, data_dir, "summary_base"))
+
+
+def dump_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dump file: lines that repeat an earlier delivery of their sale,
+    and how many of those change its price."""
+    parsed = PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir), keep_dump_time=True)
+    return Q.dump_line_repeats(parsed)

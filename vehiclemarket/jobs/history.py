@@ -231,3 +231,9 @@ def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     base = SM.summary_base(sales, "z_score", anchor, clean=clean)
     by_state = SM.summary_by_state(sales, "z_score", anchor, clean=clean)
     return MK.state_price_index(by_state, base)
+
+
+def price_at_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's z_score-cleaned price line read at 30,000 and 60,000 miles,
+    per trailing window."""
+    return MK.price_at_mileage(SM.summary_base(sale_history(spark, data_dir), "z_score"))

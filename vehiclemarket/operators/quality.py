@@ -163,3 +163,37 @@ def price_band_position(
         .join(bands, "ymmt_id", "inner")
         .select("vin", "date", "ymmt_id", "price", "price_below", "price_above", position.alias("position"))
     )
+
+
+def dump_line_repeats(parsed_with_time: DataFrame) -> DataFrame:
+    """Per dump file: parsed lines, those that repeat a (vin, date) already
+    delivered by an earlier line (an earlier landing, or an earlier line of
+    the same file), and how many of those repeats carry a different price
+    from the first delivery.
+
+    The first delivery of each key is a partial aggregate (min of the landing
+    position), joined back to the lines, so copies of a key never have to
+    meet in one task however many there are.
+    """
+    position = F.struct("dump_time", "dump_file", "line_no")
+    dated = parsed_with_time.where(F.col("vin").isNotNull() & F.col("date").isNotNull())
+    first = dated.groupBy("vin", "date").agg(
+        F.min(position).alias("_first"), F.min_by("price", position).alias("_first_price")
+    )
+    lines = dated.join(first, ["vin", "date"], "inner")
+    repeat = position > F.col("_first")
+    changed = repeat & ~F.col("price").eqNullSafe(F.col("_first_price"))
+    per_file = lines.groupBy("dump_file").agg(
+        F.count(F.when(repeat, F.lit(1))).alias("repeats"),
+        F.count(F.when(changed, F.lit(1))).alias("price_changes"),
+    )
+    totals = parsed_with_time.groupBy("dump_file").agg(
+        F.min("dump_time").alias("dump_time"), F.count(F.lit(1)).alias("lines")
+    )
+    return totals.join(per_file, "dump_file", "left").select(
+        "dump_file",
+        "dump_time",
+        F.col("lines").cast("bigint"),
+        F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"),
+        F.coalesce("price_changes", F.lit(0)).cast("bigint").alias("price_changes"),
+    )

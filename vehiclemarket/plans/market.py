@@ -62,3 +62,22 @@ def state_price_index(by_state: DataFrame, base: DataFrame) -> DataFrame:
         .cast("double")
         .alias("price_index"),
     )
+
+
+REFERENCE_MILES = (30_000, 60_000)  # odometer readings buyers compare types at
+
+
+def price_at_mileage(base: DataFrame, miles: tuple[int, ...] = REFERENCE_MILES) -> DataFrame:
+    """Per (ymmt_id, month_window) of a windowed summary: the price its
+    price-on-miles line gives at fixed odometer readings, one column each."""
+    return base.select(
+        "ymmt_id",
+        F.col("month_window").cast("int"),
+        F.col("total_records").cast("bigint"),
+        *[
+            (F.col("regression_intercept") + F.col("regression_slope") * F.lit(float(m)))
+            .cast("double")
+            .alias(f"price_at_{m}")
+            for m in miles
+        ],
+    )
