@@ -312,3 +312,15 @@ def test_x1_retention(spark):
     W.drop_table(spark, table)
     W.drop_database(spark, db)
     W.drop_database(spark, db)
+
+
+def test_as_of_anchor_has_no_upper_bound(spark):
+    """A sale after as_of still counts: windows only bound from below."""
+    rows = [
+        (f"V{i}", d, 1000 + 10 * i, 100 + i, 1, "P", "t", "S", f"{d.year}-{d.month}")
+        for i, d in enumerate([dt.date(2019, 1, 20), dt.date(2019, 3, 10), dt.date(2019, 4, 1), dt.date(2019, 9, 9)])
+    ]
+    df = spark.createDataFrame(rows, S.SALES)
+    out = {r.month_window: r for r in SM.summary_base(df, "z_score", as_of=dt.date(2019, 4, 30)).collect()}
+    assert out[3].total_records == 3 and out[3].end_date == dt.date(2019, 9, 9)
+    assert out[6].total_records == 4 and out[6].start_date == dt.date(2019, 1, 20)

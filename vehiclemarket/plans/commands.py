@@ -17,6 +17,7 @@ from vehiclemarket.operators.groups import materialize
 from vehiclemarket.operators.outliers import resolve_method
 from vehiclemarket.plans import publish as P
 from vehiclemarket.plans import summaries as SM
+from vehiclemarket.sources.serving import ServingStore
 
 SUMMARY_NAMES = ("summary_base", "summary_by_state", "summary_over_time")
 
@@ -73,7 +74,7 @@ def summarize_all(
 
 
 def summarize_and_publish(
-    spark: SparkSession, sales: DataFrame, store, method: str | None = "z_score"
+    spark: SparkSession, sales: DataFrame, store: ServingStore, method: str | None = "z_score"
 ) -> DataFrame:
     """Compute the three summaries and merge each into its staging table;
     serving tables stay unchanged. One row per summary: rows staged,

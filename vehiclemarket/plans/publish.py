@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclemarket import schemas as S
-from vehiclemarket.sources.serving import narrow
+from vehiclemarket.sources.serving import ServingStore, narrow
 
 
 def empty_summary(spark: SparkSession, summary: str) -> DataFrame:
     return spark.createDataFrame([], S.SUMMARIES[summary][0])
 
 
-def read_published(spark: SparkSession, store, summary: str) -> DataFrame:
+def read_published(spark: SparkSession, store: ServingStore, summary: str) -> DataFrame:
     """The published summary narrowed to its declared columns (no id);
     empty when the serving table does not exist."""
     df = store.read(summary)
@@ -47,7 +47,7 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("id", F.monotonically_increasing_id())
 
 
-def publish_summary(spark: SparkSession, store, summary: str, new: DataFrame) -> DataFrame:
+def publish_summary(spark: SparkSession, store: ServingStore, summary: str, new: DataFrame) -> DataFrame:
     """Merge ``new`` over the published summary and replace staging with it.
     The serving table is left unchanged. Returns staging as written."""
     old = read_published(spark, store, summary)
@@ -56,7 +56,7 @@ def publish_summary(spark: SparkSession, store, summary: str, new: DataFrame) ->
     return store.read_staging(summary)
 
 
-def promote_staging(store, summary: str) -> None:
+def promote_staging(store: ServingStore, summary: str) -> None:
     """Replace every row of the serving table by the rows of staging."""
     store.promote(summary)
 

@@ -17,12 +17,30 @@ failure propagates, so a broken connection never looks like "no history".
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vehiclemarket import schemas as S
 
 
+class ServingStore(Protocol):
+    """Where summaries are served from, staged and promoted."""
+
+    def read(self, summary: str) -> DataFrame | None:
+        """The serving table, or None when it does not exist."""
+
+    def write_staging(self, summary: str, df: DataFrame) -> None:
+        """Replace ``<summary>_new`` with ``df``."""
+
+    def read_staging(self, summary: str) -> DataFrame:
+        """The staging table as written."""
+
+    def promote(self, summary: str) -> None:
+        """Replace every row of the serving table by the staging rows."""
+
+
 def narrow(df: DataFrame, summary: str) -> DataFrame:
     """The summary's declared columns, in order and type; ``id`` and any other
     column are dropped."""
