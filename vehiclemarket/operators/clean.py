@@ -75,11 +75,14 @@ def window_cutoffs(anchor: dt.date | None, windows=S.MONTH_WINDOWS) -> dict[int,
 
 def window_cutoffs_frame(sales: DataFrame, windows=S.MONTH_WINDOWS) -> DataFrame:
     """One row per month_window with its cutoff, derived in Spark from the anchor."""
-    anchor = latest_sale_date(sales)
-    spark = sales.sparkSession
-    w = spark.createDataFrame([(m,) for m in windows], "month_window int")
-    return w.crossJoin(F.broadcast(anchor)).select(
-        "month_window", window_cutoff("anchor", F.col("month_window")).alias("cutoff")
+    lengths = F.array(*[F.lit(m) for m in windows])
+    return (
+        latest_sale_date(sales)
+        .select("anchor", F.explode(lengths).alias("month_window"))
+        .select(
+            F.col("month_window").cast("int"),
+            window_cutoff("anchor", F.col("month_window")).alias("cutoff"),
+        )
     )
 
 

@@ -45,6 +45,3 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run, under the shared scratch root."""
     return f"{scratch_root(spark)}/vehiclemarket/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return spark.sparkContext.getCheckpointDir() is not None
