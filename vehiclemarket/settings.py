@@ -21,6 +21,27 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Added on a cluster reading large inputs: read and shuffle in partitions of
+# about 256 MiB, let adaptive execution merge small shuffle partitions by size
+# rather than keep them all for parallelism, and split a skewed partition
+# once it is five times the median and above 256 MiB.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+}
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024**2, minimum: int = 200) -> int:
+    """Initial ``spark.sql.shuffle.partitions`` for an input size: one
+    partition per ``partition_bytes``, so that no shuffle partition outgrows
+    executor memory; adaptive execution merges the ones that turn out small.
+    100 TB gives about 400,000."""
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 # Largest lookup or group-statistics table that is broadcast to every task.
 # Above it the jobs fall back to a shuffled join, which AQE splits when one
 # key is hot.
