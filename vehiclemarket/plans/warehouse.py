@@ -24,6 +24,11 @@ from vehiclemarket.operators.groups import materialize
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LOAD_COLUMN = "load_id"
+DROP_BATCH = 500  # partitions dropped per catalog call
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def unescape_path_name(value: str) -> str:
@@ -178,10 +183,13 @@ def expire_partitions(
     )
     report = materialize(report, "retention-report")
     expired = {row["year_month"] for row in report.where(~F.col("kept")).select("year_month").collect()}
-    for spec in partition_specs(spark, table):
-        if spec["year_month"] in expired:
-            where = ", ".join(f"{k} = '{v.replace(chr(39), '')}'" for k, v in spec.items())
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({where})")
+    doomed = [spec for spec in partition_specs(spark, table) if spec["year_month"] in expired]
+    for start in range(0, len(doomed), DROP_BATCH):
+        parts = ", ".join(
+            "PARTITION (" + ", ".join(f"{k} = {_sql_string(v)}" for k, v in spec.items()) + ")"
+            for spec in doomed[start : start + DROP_BATCH]
+        )
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
     return report
 
 
