@@ -17,6 +17,7 @@ _DIGITS = r"^[0-9]+$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -85,10 +86,12 @@ def certainty(n: str | Column) -> Column:
 
 
 def price_above(mean: str | Column, stdev: str | Column) -> Column:
+    """Upper price band: mean + 1.5 standard deviations."""
     return col(mean) + F.lit(S.PRICE_BAND_WIDTH) * col(stdev)
 
 
 def price_below(mean: str | Column, stdev: str | Column) -> Column:
+    """Lower price band: mean - 1.5 standard deviations; may be negative."""
     return col(mean) - F.lit(S.PRICE_BAND_WIDTH) * col(stdev)
 
 

@@ -15,6 +15,7 @@ from vehiclemarket.sources import tables as T
 
 
 def parse_sale_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed dump lines parsed into the sale schema, with their source line."""
     return PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir))
 
 
@@ -27,6 +28,7 @@ def malformed_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed dump sales keyed to vehicle type, state and month label, with their source line."""
     parsed = PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir))
     out = E.enrich_sales(parsed, T.vehicle_types(spark, data_dir), T.zip_states(spark, data_dir))
     return out.select(
@@ -51,34 +53,41 @@ def import_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_vehicle_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed dump sales whose VIN prefix is not in the catalog, which the import drops."""
     parsed = PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir))
     return Q.unknown_vehicle_sales(parsed, T.vehicle_types(spark, data_dir))
 
 
 def unmatched_zip_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed dump sales that get no state: zip missing or unknown to the zip list."""
     parsed = PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir))
     return Q.unmatched_zip_sales(parsed, T.zip_states(spark, data_dir))
 
 
 def vehicle_prefix_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog VIN prefixes held by more than one row, which multiply sales at import."""
     return Q.vehicle_prefix_conflicts(T.vehicle_types(spark, data_dir))
 
 
 def zip_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zip numbers held by more than one zip-list row, which multiply sales at import."""
     return Q.zip_code_conflicts(T.zip_states(spark, data_dir))
 
 
 def future_dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed dump sales dated after the day their file landed (UTC)."""
     parsed = PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir), keep_dump_time=True)
     return Q.future_dated_sales(parsed)
 
 
 def late_sale_arrivals(spark: SparkSession, data_dir: str, days: int = 31) -> DataFrame:
+    """Per sale month: dated dump sales, and those landing more than ``days`` days late."""
     parsed = PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir), keep_dump_time=True)
     return Q.late_sale_arrivals(parsed, days)
 
 
 def dump_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dump file: lines, malformed, unknown vehicles, no state, and rows imported."""
     return Q.dump_file_quality(
         T.sale_dump_rows(spark, data_dir),
         T.vehicle_types(spark, data_dir),
@@ -87,6 +96,7 @@ def dump_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_band_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid imported sales placed below, within or above their type's published band."""
     imported = materialize(import_rows(spark, data_dir), "import-batch")
     return Q.price_band_position(imported, T.served_summary(spark, data_dir, "summary_base"))
 

@@ -33,43 +33,53 @@ def _typed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sales, one per (vin, date): the greatest copy by price, miles, zip, type, state."""
     return C.dedupe_sales(sale_history(spark, data_dir))
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sales with a positive price and 50 < miles < 3,000,000, duplicates kept."""
     return C.valid_sales(sale_history(spark, data_dir))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sales de-duplicated, then valid: the input of every summary."""
     return C.clean_sales(sale_history(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vin, date) pairs stored more than once, with their copies and price spread."""
     return R.duplicate_conflicts(sale_history(spark, data_dir))
 
 
 def latest_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window anchor: the latest stored sale date, before any cleaning."""
     return C.latest_sale_date(sale_history(spark, data_dir))
 
 
 def window_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict lower date bound of the 3- and 6-month windows."""
     return C.window_cutoffs_frame(sale_history(spark, data_dir))
 
 
 def trailing_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales tagged with each trailing window that holds them."""
     sales = sale_history(spark, data_dir)
     return C.trailing_window_sales(C.clean_sales(sales), C.anchor_date(sales))
 
 
 def count_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows, duplicates and invalid rows included."""
     return R.count_sales(sale_history(spark, data_dir))
 
 
 def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty stored rows for inspection, in no particular order."""
     return R.preview_sales(sale_history(spark, data_dir))
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and date range per month label, undated rows included."""
     return R.partition_inventory(sale_history(spark, data_dir))
 
 
@@ -77,30 +87,37 @@ def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type over clean sales: date range, count, price and miles totals."""
     return R.group_totals(_typed_clean(spark, data_dir))
 
 
 def group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type over clean sales: mean and sample deviation of price, mean miles."""
     return R.group_moments(_typed_clean(spark, data_dir))
 
 
 def certainty_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type: confidence from the sale count, with the price band it qualifies."""
     return R.certainty_by_group(_typed_clean(spark, data_dir))
 
 
 def price_mileage_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type: least-squares line of price on miles."""
     return R.price_mileage_regression(_typed_clean(spark, data_dir))
 
 
 def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type: spread of miles and mean squared residual of the price line."""
     return R.regression_error(_typed_clean(spark, data_dir))
 
 
 def group_median_mad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type: exact lower median price and MAD, ordered by type."""
     return R.group_median_mad(_typed_clean(spark, data_dir))
 
 
 def approx_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type: sketch-based lower median price and MAD, for very large types."""
     return R.approx_group_median(_typed_clean(spark, data_dir))
 
 
@@ -108,12 +125,14 @@ def approx_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_z(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean sale with its price z-score within its type."""
     return O.score_z(_typed_clean(spark, data_dir)).select(
         *SCORE_COLUMNS, "price_mean", "price_stddev", "z_index"
     )
 
 
 def score_mod_z(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean sale with its modified z-score (median and MAD) within its type."""
     return O.score_mod_z(_typed_clean(spark, data_dir)).select(
         *SCORE_COLUMNS,
         "median_y",
@@ -124,6 +143,7 @@ def score_mod_z(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean sale with its Cook's-distance score of price on miles within its type."""
     return O.score_cooks_distance(_typed_clean(spark, data_dir)).select(
         *SCORE_COLUMNS,
         "regression_slope",
@@ -137,25 +157,30 @@ def score_cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales whose price z-score within their type is at most 3."""
     return O.reject_z_score(_typed_clean(spark, data_dir))
 
 
 def reject_mod_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales whose modified z-score within their type is below 3.5 in absolute value."""
     return O.reject_mod_z_score(_typed_clean(spark, data_dir))
 
 
 def reject_cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales whose Cook's distance is below seven times their type's mean."""
     return O.reject_cooks_distance(_typed_clean(spark, data_dir))
 
 
 def reject_outliers(
     spark: SparkSession, data_dir: str, method: str = "z_score", keys=("ymmt_id",)
 ) -> DataFrame:
+    """Clean sales kept by the named outlier method within groups of ``keys``."""
     rows = materialize(C.clean_sales(sale_history(spark, data_dir)), "clean-sales")
     return O.reject_outliers(rows, method, list(keys))
 
 
 def outlier_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type: clean sales and how many each outlier method keeps."""
     return R.outlier_method_comparison(_typed_clean(spark, data_dir))
 
 
@@ -163,38 +188,47 @@ def outlier_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_base_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, trailing 3 and 6 months: market price statistics after z_score rejection."""
     return SM.summary_base(sale_history(spark, data_dir), "z_score")
 
 
 def summary_base_mod_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, trailing 3 and 6 months: market price statistics after mod_z_score rejection."""
     return SM.summary_base(sale_history(spark, data_dir), "mod_z_score")
 
 
 def summary_base_cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, trailing 3 and 6 months: market price statistics after cooks_distance rejection."""
     return SM.summary_base(sale_history(spark, data_dir), "cooks_distance")
 
 
 def summary_by_state_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and state, trailing windows: statistics after z_score rejection within the state."""
     return SM.summary_by_state(sale_history(spark, data_dir), "z_score")
 
 
 def summary_by_state_mod_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and state, trailing windows: statistics after mod_z_score rejection within the state."""
     return SM.summary_by_state(sale_history(spark, data_dir), "mod_z_score")
 
 
 def summary_by_state_cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and state, trailing windows: statistics after cooks_distance rejection within the state."""
     return SM.summary_by_state(sale_history(spark, data_dir), "cooks_distance")
 
 
 def summary_over_time_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and sale month, all history: count and price total after z_score rejection."""
     return SM.summary_over_time(sale_history(spark, data_dir), "z_score")
 
 
 def summary_over_time_mod_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and sale month, all history: count and price total after mod_z_score rejection."""
     return SM.summary_over_time(sale_history(spark, data_dir), "mod_z_score")
 
 
 def summary_over_time_cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and sale month, all history: count and price total after cooks_distance rejection."""
     return SM.summary_over_time(sale_history(spark, data_dir), "cooks_distance")
 
 

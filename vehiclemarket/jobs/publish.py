@@ -32,31 +32,37 @@ def serving_store(spark: SparkSession, data_dir: str, missing: bool = False) ->
 
 
 def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published per-type summary without its row id; empty when not published."""
     return P.read_published(spark, serving_store(spark, data_dir), "summary_base")
 
 
 def publish_summary_base(spark: SparkSession, data_dir: str, method: str = "z_score") -> DataFrame:
+    """Per-type summary merged over the published one, staged with fresh row ids."""
     new = SM.summary_base(T.sale_history(spark, data_dir), method)
     return P.publish_summary(spark, serving_store(spark, data_dir), "summary_base", new)
 
 
 def publish_summary_by_state(spark: SparkSession, data_dir: str, method: str = "z_score") -> DataFrame:
+    """Per-type-and-state summary merged over the published one, staged with fresh ids."""
     new = SM.summary_by_state(T.sale_history(spark, data_dir), method)
     return P.publish_summary(spark, serving_store(spark, data_dir), "summary_by_state", new)
 
 
 def publish_summary_over_time(spark: SparkSession, data_dir: str, method: str = "z_score") -> DataFrame:
+    """Monthly totals merged over the published ones, staged with fresh row ids."""
     new = SM.summary_over_time(T.sale_history(spark, data_dir), method)
     return P.publish_summary(spark, serving_store(spark, data_dir), "summary_over_time", new)
 
 
 def first_publish(spark: SparkSession, data_dir: str, method: str = "z_score") -> DataFrame:
+    """The per-type summary staged with row ids when nothing is published yet."""
     new = SM.summary_base(T.sale_history(spark, data_dir), method)
     store = serving_store(spark, data_dir, missing=True)
     return P.publish_summary(spark, store, "summary_base", new)
 
 
 def stale_published_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published per-type keys the new summary lacks, which the merge keeps for good."""
     new = SM.summary_base(T.sale_history(spark, data_dir), "z_score")
     return P.stale_published_keys(T.served_summary(spark, data_dir, "summary_base"), new)
 
@@ -70,11 +76,13 @@ def late_month_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_all(spark: SparkSession, data_dir: str, method: str = "z_score") -> DataFrame:
+    """The summary command: three summaries from one cleaning, written; rows and records of each."""
     sink = CMD.folder_sink(new_scratch_dir(spark, "summaries"))
     return CMD.summarize_all(T.sale_history(spark, data_dir), sink, method)
 
 
 def summarize_and_publish(spark: SparkSession, data_dir: str, method: str = "z_score") -> DataFrame:
+    """The summary command with publication: three summaries merged into staging; counts of each."""
     return CMD.summarize_and_publish(
         spark, T.sale_history(spark, data_dir), serving_store(spark, data_dir), method
     )

@@ -80,6 +80,7 @@ def join_group_stats(
 
 
 def not_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose group keys are all present: a row with a null key has no group."""
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()

@@ -71,6 +71,7 @@ def import_sales(
 
 
 def ensure_load_log(spark: SparkSession, wh: W.Warehouse) -> str:
+    """The load log table (dump file, lines, load time), created empty when missing."""
     table = wh.table(wh.load_log)
     if not W.table_exists(spark, table):
         spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("ignore").format("parquet").saveAsTable(table)

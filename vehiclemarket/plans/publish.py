@@ -18,6 +18,7 @@ from vehiclemarket.sources.serving import ServingStore, narrow
 
 
 def empty_summary(spark: SparkSession, summary: str) -> DataFrame:
+    """An empty frame with the summary's declared columns."""
     return spark.createDataFrame([], S.SUMMARIES[summary][0])
 
 

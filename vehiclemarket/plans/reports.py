@@ -23,6 +23,7 @@ TYPE = ["ymmt_id"]
 
 
 def group_totals(clean: DataFrame) -> DataFrame:
+    """Per type: first and last sale date, count, price and miles totals."""
     return clean.groupBy(*TYPE).agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
@@ -33,6 +34,7 @@ def group_totals(clean: DataFrame) -> DataFrame:
 
 
 def group_moments(clean: DataFrame) -> DataFrame:
+    """Per type: mean and sample deviation of price, and mean miles."""
     return clean.groupBy(*TYPE).agg(
         F.avg("price").alias("price_mean"),
         F.stddev_samp("price").alias("price_stddev"),
@@ -53,6 +55,7 @@ def certainty_by_group(clean: DataFrame) -> DataFrame:
 
 
 def price_mileage_regression(clean: DataFrame) -> DataFrame:
+    """Per type: the least-squares line of price on miles (slope 0 when all miles are equal)."""
     slope, intercept = regression_line("price", "miles")
     return clean.groupBy(*TYPE).agg(
         F.count(F.lit(1)).alias("n"),
@@ -139,6 +142,7 @@ def partition_inventory(sales: DataFrame) -> DataFrame:
 
 
 def count_sales(sales: DataFrame) -> DataFrame:
+    """One row: the number of stored rows."""
     return sales.agg(F.count(F.lit(1)).alias("total"))
 
 

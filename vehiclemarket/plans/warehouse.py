@@ -61,6 +61,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog holds the table."""
     return spark.catalog.tableExists(table.replace("`", ""))
 
 
@@ -113,6 +114,7 @@ def write_load(sales: DataFrame, table: str, load_id: str) -> None:
 
 
 def new_load_id(kind: str = "append") -> str:
+    """A fresh load id, for loads that add their rows every time they run."""
     return f"{kind}-{uuid.uuid4().hex[:16]}"
 
 

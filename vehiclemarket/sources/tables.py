@@ -24,10 +24,12 @@ SERVED = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder as stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -38,16 +40,19 @@ def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw dump lines in the declared column order and types."""
     df = read_table(spark, data_dir, SALE_DUMP_ROWS)
     return df.select([F.col(f.name).cast(f.dataType) for f in S.DUMP_ROWS.fields])
 
 
 def vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle catalog in the declared column order and types."""
     df = read_table(spark, data_dir, VEHICLE_TYPES)
     return df.select([F.col(f.name).cast(f.dataType) for f in S.VEHICLE_TYPES.fields])
 
 
 def zip_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zip list in the declared column order and types."""
     df = read_table(spark, data_dir, ZIP_STATES)
     return df.select([F.col(f.name).cast(f.dataType) for f in S.ZIP_STATES.fields])
 
