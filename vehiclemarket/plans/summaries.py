@@ -119,9 +119,18 @@ def summary_by_state(
 
 
 def monthly_sales(sales: DataFrame, clean: DataFrame | None = None) -> DataFrame:
-    """Clean sales with a vehicle type and a month label, written once."""
-    rows = clean if clean is not None else clean_sales(sales)
-    keyed = not_null_keys(rows, ["ymmt_id", "year_month"])
+    """Clean sales with a vehicle type and a month label.
+
+    Without ``clean`` the sales are cleaned and written once. A ``clean``
+    frame is expected to be written already (as the summary command does);
+    it is filtered and pruned on each read rather than written again, which
+    saves a second copy of the whole history.
+    """
+    if clean is not None:
+        return not_null_keys(clean, ["ymmt_id", "year_month"]).select(
+            "price", "miles", "ymmt_id", "year_month"
+        )
+    keyed = not_null_keys(clean_sales(sales), ["ymmt_id", "year_month"])
     return materialize(keyed.select("price", "miles", "ymmt_id", "year_month"), "monthly-sales")
 
 
