@@ -37,3 +37,21 @@ def test_publish_merges_new_over_published(spark, sf001, summary):
     assert staged.where("id IS NULL").count() == 0
     assert staged.select("id").distinct().count() == staged.count()
     assert_same(staged.drop("id"), run_duckdb(merge_sql(summary), sf001))
+
+
+def test_rerunning_the_command_stages_the_same_rows(spark, sf0001):
+    """The merge reads the serving tables, which a run leaves unchanged, so a
+    rerun stages the same rows apart from their ids."""
+    from pathlib import Path
+
+    from vehiclemarket.plans import commands as CMD
+    from vehiclemarket.sources import tables as T
+
+    store = publish.serving_store(spark, Path(sf0001))
+    sales = T.sale_history(spark, Path(sf0001))
+    first = CMD.summarize_and_publish(spark, sales, store).orderBy("summary").collect()
+    staged = {s: sorted(store.read_staging(s).drop("id").collect()) for s in S.SUMMARIES}
+    second = CMD.summarize_and_publish(spark, sales, store).orderBy("summary").collect()
+    assert first == second
+    for s in S.SUMMARIES:
+        assert sorted(store.read_staging(s).drop("id").collect()) == staged[s]

@@ -7,6 +7,8 @@ and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ SERVED = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str | os.PathLike, name: str) -> str:
     """Where table ``name`` lives in a folder of tables."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{os.fspath(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
