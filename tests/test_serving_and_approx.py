@@ -74,3 +74,18 @@ def test_approximate_summary_is_close_to_exact(spark, sf001):
     }
     assert set(exact) == set(approx)
     assert sum(abs(exact[k] - approx[k]) for k in exact) <= 0.01 * sum(exact.values())
+
+
+def test_jdbc_read_failure_is_an_error_not_an_empty_history(spark):
+    """A serving database that cannot be reached must not read as "nothing
+    published": the next promotion would then drop the published history.
+    The URL names no real database and no driver for it exists."""
+    import pytest
+
+    from vehiclemarket.sources.serving import JdbcServing, _sql_state
+
+    store = JdbcServing(spark, "jdbc:nosuchdb://nowhere.invalid/serving")
+    with pytest.raises(Exception):
+        P.read_published(spark, store, "summary_base")
+    assert _sql_state(Exception("Table not found. SQLState: 42S02")) == "42S02"
+    assert _sql_state(Exception("Connection refused. SQLState: 08001")) == "08001"
