@@ -23,16 +23,27 @@ def _parsed(field: str) -> F.Column:
     return parse_integer_text(raw, FIELD_TYPES[field])
 
 
+def _field_ok(field: str) -> F.Column:
+    """A field is fine when it is absent or parses."""
+    return F.col(field).isNull() | F.col(f"p_{field}").isNotNull()
+
+
 def with_parsed_fields(dump_rows: DataFrame) -> DataFrame:
-    """Add ``p_<field>`` parsed values and ``failed``: the names of present
-    fields that do not parse, in the order date, price, miles, zip."""
+    """Add ``p_<field>`` parsed values and ``well_formed``: every present field
+    parses."""
     out = dump_rows
     for field in FIELD_TYPES:
         out = out.withColumn(f"p_{field}", _parsed(field))
-    failures = [
-        F.when(F.col(f).isNotNull() & F.col(f"p_{f}").isNull(), F.lit(f)) for f in FIELD_TYPES
-    ]
-    return out.withColumn("failed", F.array_compact(F.array(*failures)))
+    ok = F.lit(True)
+    for field in FIELD_TYPES:
+        ok = ok & _field_ok(field)
+    return out.withColumn("well_formed", ok)
+
+
+def failed_fields() -> F.Column:
+    """Names of the present fields that do not parse, in the order date,
+    price, miles, zip."""
+    return F.array_compact(F.array(*[F.when(~_field_ok(f), F.lit(f)) for f in FIELD_TYPES]))
 
 
 def parse_sale_dumps(dump_rows: DataFrame, keep_dump_time: bool = False) -> DataFrame:
@@ -42,7 +53,7 @@ def parse_sale_dumps(dump_rows: DataFrame, keep_dump_time: bool = False) -> Data
     extra = ["dump_time"] if keep_dump_time else []
     return (
         with_parsed_fields(dump_rows)
-        .where(F.size("failed") == 0)
+        .where(F.col("well_formed"))
         .select(
             "dump_file",
             "line_no",
@@ -59,8 +70,8 @@ def malformed_sale_rows(dump_rows: DataFrame) -> DataFrame:
     every dump line exactly once."""
     return (
         with_parsed_fields(dump_rows)
-        .where(F.size("failed") > 0)
-        .select("dump_file", "line_no", "vin", "date", "price", "miles", "zip", "failed")
+        .where(~F.col("well_formed"))
+        .select("dump_file", "line_no", "vin", "date", "price", "miles", "zip", failed_fields().alias("failed"))
     )
 
 

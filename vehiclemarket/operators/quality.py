@@ -119,7 +119,7 @@ def dump_file_quality(
     )
     lines = (
         with_parsed_fields(dump_rows)
-        .withColumn("_ok", F.size("failed") == 0)
+        .withColumn("_ok", F.col("well_formed"))
         .withColumn("vin_prefix", vin_prefix("vin"))
         .join(prefix_counts, "vin_prefix", "left")
         .join(zip_counts, F.col("p_zip").cast("bigint") == F.col("_zip_number"), "left")
