@@ -29,14 +29,33 @@ from vehiclemarket.operators.parse import parse_sale_dumps
 from vehiclemarket.plans import warehouse as W
 
 
-def dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw dump lines (the ``DUMP_ROWS`` schema) from Parquet files landing in
-    ``landing_dir``, oldest first, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(S.DUMP_ROWS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(landing_dir)
+def dump_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int = 1, source_format: str = "parquet"
+) -> DataFrame:
+    """Raw dump lines (the ``DUMP_ROWS`` schema) from files landing in
+    ``landing_dir``, oldest first, ``files_per_batch`` files per micro-batch.
+
+    ``source_format`` "parquet" reads files of raw lines as stored; "csv"
+    reads dealer CSV dumps with a header, where the file's path and
+    modification time stand for ``dump_file`` and ``dump_time`` and
+    ``line_no`` is null, as in ``sources.csv.read_sale_dumps``.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+    if source_format == "parquet":
+        return reader.schema(S.DUMP_ROWS).parquet(landing_dir)
+    if source_format != "csv":
+        raise ValueError(f"unknown dump format {source_format!r}")
+    text = "vin string, date string, price string, miles string, zip string"
+    lines = reader.schema(text).option("header", True).csv(landing_dir)
+    return lines.select(
+        F.col("_metadata.file_path").alias("dump_file"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("dump_time"),
+        "vin",
+        "date",
+        "price",
+        "miles",
+        "zip",
     )
 
 
@@ -58,6 +77,7 @@ def start_sale_import(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     trigger_once: bool = True,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the continuous import. Malformed lines are dropped.
 
@@ -72,7 +92,7 @@ def start_sale_import(
         W.write_load(rows, wh.sales_table, W.stable_load_id("stream", checkpoint_dir, str(batch_id)))
 
     writer = (
-        dump_stream(spark, landing_dir, files_per_batch)
+        dump_stream(spark, landing_dir, files_per_batch, source_format)
         .writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -185,6 +205,7 @@ def start_monthly_totals(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     trigger_once: bool = True,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the running monthly totals.
 
@@ -193,7 +214,8 @@ def start_monthly_totals(
     the batch's deltas. A replayed batch rewrites its own snapshot from the
     same inputs, so replays change nothing.
     """
-    sales = import_rows(parse_sale_dumps(dump_stream(spark, landing_dir, files_per_batch)), vehicle_types, zip_states)
+    lines = dump_stream(spark, landing_dir, files_per_batch, source_format)
+    sales = import_rows(parse_sale_dumps(lines), vehicle_types, zip_states)
     deltas = (
         sales.where(F.col("date").isNotNull())
         .groupBy("vin", "date")
