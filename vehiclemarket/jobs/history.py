@@ -271,3 +271,10 @@ def price_at_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's z_score-cleaned price line read at 30,000 and 60,000 miles,
     per trailing window."""
     return MK.price_at_mileage(SM.summary_base(sale_history(spark, data_dir), "z_score"))
+
+
+def state_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and state over all clean sales: the share each outlier method
+    rejects within the state."""
+    rows = not_null_keys(C.clean_sales(sale_history(spark, data_dir)), ["ymmt_id", "state"])
+    return R.outlier_share_by_state(materialize(rows.select("price", "miles", "ymmt_id", "state"), "clean-sales"))

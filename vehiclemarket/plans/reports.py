@@ -149,3 +149,30 @@ def count_sales(sales: DataFrame) -> DataFrame:
 def preview_sales(sales: DataFrame, n: int = 20) -> DataFrame:
     """Twenty stored rows, in no particular order: a limit is the feature."""
     return sales.limit(n)
+
+
+def outlier_share_by_state(clean: DataFrame) -> DataFrame:
+    """Per (ymmt_id, state) over all clean sales: sales, and the share each
+    outlier method rejects when judging the type within the state. High
+    shares point at states whose feed prices are least reliable."""
+    keys = ["ymmt_id", "state"]
+    sales = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales"))
+    out = sales
+    for df, name in (
+        (reject_z_score(clean, keys), "kept_z"),
+        (reject_mod_z_score(clean, keys), "kept_mod_z"),
+        (reject_cooks_distance(clean, keys), "kept_cooks"),
+    ):
+        out = out.join(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys, "left")
+
+    def share(kept: str) -> F.Column:
+        return (F.lit(1.0) - F.coalesce(F.col(kept), F.lit(0)) / F.col("sales")).cast("double")
+
+    return out.select(
+        "ymmt_id",
+        "state",
+        F.col("sales").cast("bigint"),
+        share("kept_z").alias("rejected_share_z"),
+        share("kept_mod_z").alias("rejected_share_mod_z"),
+        share("kept_cooks").alias("rejected_share_cooks"),
+    )
