@@ -115,9 +115,11 @@ def exact_median_mad(
     keys: Sequence[str],
     value: str = "price",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Exact lower median of ``value`` and the lower median of the absolute
-    deviations from it (MAD, unscaled), per group.
+    deviations from it (MAD, unscaled), per group. ``bound`` is the row count
+    of ``rows`` when the caller already has it.
 
     Returns (keys..., n, median_y, median_abs_deviation_y).
 
@@ -127,7 +129,7 @@ def exact_median_mad(
     the sales are read once.
     """
     keys = list(keys)
-    bound = row_bound(rows)
+    bound = row_bound(rows) if bound is None else bound
     hist = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
     if bound > max_broadcast_rows:
         hist = materialize(hist, "price-histogram")
@@ -148,6 +150,7 @@ def approx_median_mad(
     value: str = "price",
     accuracy: int = 10_000,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Approximate lower median and MAD per group with mergeable quantile
     sketches (``percentile_approx``).
@@ -162,7 +165,8 @@ def approx_median_mad(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, 0.5, accuracy).cast("double").alias("median_y"),
     )
-    med = small_stats(med, "approx-median", row_bound(rows), max_broadcast_rows)
+    bound = row_bound(rows) if bound is None else bound
+    med = small_stats(med, "approx-median", bound, max_broadcast_rows)
     mad = (
         rows.join(med.select(*keys, "median_y"), keys, "inner")
         .groupBy(*keys)

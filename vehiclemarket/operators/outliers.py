@@ -87,10 +87,11 @@ def score_mod_z(
     """
     keys = list(keys)
     rows = not_null_keys(rows, keys)
+    bound = row_bound(rows)
     medians = (approx_median_mad if approximate else exact_median_mad)(
-        rows, keys, "price", max_broadcast_rows=max_broadcast_rows
+        rows, keys, "price", max_broadcast_rows=max_broadcast_rows, bound=bound
     ).drop("n")
-    scored = join_group_stats(rows, medians, keys, "mod-z-stats", max_broadcast_rows, row_bound(rows))
+    scored = join_group_stats(rows, medians, keys, "mod-z-stats", max_broadcast_rows, bound)
     deviation = F.col("price") - F.col("median_y")
     mad = F.col("median_abs_deviation_y")
     score = F.when(mad == 0, F.lit(0.0)).otherwise(F.lit(S.MOD_Z_FACTOR) * deviation / mad)
