@@ -13,8 +13,8 @@ import os
 import numpy as np
 import pyarrow as pa
 
-# Pieces a worker remembers before it starts anew: about 200 MB.
-REMEMBERED_PIECES = 800_000
+# Pieces a worker remembers before it starts anew: about 100 MB.
+REMEMBERED_PIECES = 2_500_000
 BATCH_PIECES = 4_000
 
 _SPACE = np.zeros(256, bool)
@@ -56,10 +56,34 @@ class TextEncoder:
         return cls._open[path]
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        # Pieces by Python's 64-bit hash, in ascending order, with the place
+        # and number of their ids in the pool.
+        self.hashes = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.uint32)
+        self.lengths = np.zeros(0, np.int32)
+        self.pool = np.zeros(0, np.uint16)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the hashes stand among the remembered ones, and which do."""
+        at = np.searchsorted(self.hashes, hashes)
+        if len(self.hashes) == 0:
+            return at, np.zeros(len(hashes), bool)
+        return at, self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes
+
+    def _remember(self, names: list[str], hashes: np.ndarray) -> None:
+        """Encode the pieces that are new."""
+        at, known = self._find(hashes)
+        new = np.flatnonzero(~known)
+        if len(new) == 0:
+            return
+        ids, lengths = self._encode_pieces([names[k] for k in new])
+        starts = len(self.pool) + np.cumsum(lengths) - lengths
+        order = np.argsort(hashes[new])
+        at = at[new][order]
+        self.hashes = np.insert(self.hashes, at, hashes[new][order])
+        self.starts = np.insert(self.starts, at, starts[order])
+        self.lengths = np.insert(self.lengths, at, lengths[order])
+        self.pool = np.concatenate([self.pool, ids.astype(self.pool.dtype if ids.max(initial=0) < 65_536 else np.uint32)])
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces in order, and each piece's number of ids. Pieces
@@ -98,19 +122,17 @@ class TextEncoder:
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), raw])
         coded = pieces.dictionary_encode()
         names = coded.dictionary.to_pylist()
-        if len(self.slots) > REMEMBERED_PIECES:
+        if len(self.hashes) > REMEMBERED_PIECES:
             self._forget()
-        new = [x for x in names if x not in self.slots]
-        if new:
-            ids, lengths = self._encode_pieces(new)
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.pool = np.concatenate([self.pool, ids])
-        slots = np.fromiter(map(self.slots.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
-        lengths = self.lengths[slots]
-        upto = np.cumsum(lengths)
-        ids = self.pool[np.repeat(self.starts[slots] - (upto - lengths), lengths) + np.arange(upto[-1])]
+        hashes = np.fromiter(map(hash, names), np.int64, len(names))
+        self._remember(names, hashes)
+        at, _ = self._find(hashes)
+        of_piece = coded.indices.to_numpy()
+        lengths = self.lengths[at][of_piece]
+        upto = np.cumsum(lengths, dtype=np.int64)
+        places = np.repeat(self.starts[at][of_piece] - (upto - lengths), lengths)
+        places += np.arange(len(places))
+        ids = self.pool[places].astype(np.uint32)
         upto = np.concatenate([[0], upto])
         return ids, np.diff(upto[np.searchsorted(edges, bounds)])
 

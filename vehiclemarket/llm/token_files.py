@@ -34,8 +34,10 @@ from vehiclemarket.operators.groups import materialize
 from vehiclemarket.settings import new_scratch_dir
 
 MAGIC = b"TOKRANK1"
-_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-FILE_ROWS = 20_000
+_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
+FILE_ROWS = 10_000
+# Ids decoded at a time; a multiple of four.
+STRIDE = 1 << 20
 
 
 def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -51,12 +53,15 @@ def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
 
 def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` ranks behind control and data bytes."""
-    lengths = _LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    starts = np.cumsum(lengths) - lengths
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
     ranks = np.zeros(count, np.uint32)
-    for k in range(4):
-        ranks |= np.where(lengths > k, padded[starts + k], 0).astype(np.uint32) << np.uint32(8 * k)
+    controls, padded, at = np.frombuffer(control, np.uint8), np.frombuffer(data + b"\0\0\0", np.uint8), 0
+    for first in range(0, count, STRIDE):
+        part = ranks[first : first + STRIDE]
+        lengths = _LENGTHS[controls[first // 4 : (first + STRIDE) // 4]].reshape(-1)[: len(part)]
+        starts = at + np.cumsum(lengths, dtype=np.int64) - lengths
+        for k in range(4):
+            part |= np.where(lengths > k, padded[starts + k], 0).astype(np.uint32) << np.uint32(8 * k)
+        at = int(starts[-1]) + int(lengths[-1])
     return ranks
 
 
@@ -95,7 +100,7 @@ def _write(folder: str, ranks: np.ndarray):
         store, root = fs.FileSystem.from_uri(folder)
         number = TaskContext.get().partitionId()
         docs, lengths, controls, data, pending, total = [], [], [], [], np.zeros(0, np.uint32), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_batches(whole, "ids", 4 << 20)):
             docs.append(batch.column("doc_id").to_numpy(zero_copy_only=False))
             raw = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column("ids")]
             lengths.append(np.fromiter(map(len, raw), np.uint64, len(raw)))
