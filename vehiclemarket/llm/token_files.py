@@ -65,35 +65,32 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks
 
 
-def _encoder(tokenizer: str, end_id: int):
+def _encoder(tokenizer: str, end_id: int, kind: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.of(tokenizer)
         for whole in batches:
             for batch in small_batches(whole):
                 ids, lengths = encoder.encode(batch.column("text"))
-                ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
-                upto = np.concatenate([[0], np.cumsum(lengths + 1)]) * 4
+                ids = np.insert(ids, np.cumsum(lengths), end_id).astype(kind)
+                upto = np.concatenate([[0], np.cumsum(lengths + 1)]) * ids.itemsize
                 raw = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(upto), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), raw.cast(pa.binary())], ["doc_id", "ids"])
 
     return encode
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for raw in batch.column("ids"):
-            own = np.bincount(np.frombuffer(raw.as_buffer(), "<u4"))
-            if len(own) > len(counts):
-                own[: len(counts)] += counts
-                counts = own
-            else:
-                counts[: len(own)] += own
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
+def _id_counter(kind: str, vocabulary: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(vocabulary, np.int64)
+        for batch in (part for whole in batches for part in small_batches(whole, "ids", 4 << 20)):
+            counts += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=vocabulary)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
+
+    return count
 
 
-def _write(folder: str, ranks: np.ndarray):
+def _write(folder: str, ranks: np.ndarray, kind: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -102,7 +99,7 @@ def _write(folder: str, ranks: np.ndarray):
         docs, lengths, controls, data, pending, total = [], [], [], [], np.zeros(0, np.uint32), 0
         for batch in (part for whole in batches for part in small_batches(whole, "ids", 4 << 20)):
             docs.append(batch.column("doc_id").to_numpy(zero_copy_only=False))
-            raw = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column("ids")]
+            raw = [np.frombuffer(x.as_buffer(), kind) for x in batch.column("ids")]
             lengths.append(np.fromiter(map(len, raw), np.uint64, len(raw)))
             pending = np.concatenate([pending, *(ranks[x] for x in raw)])
             total += int(lengths[-1].sum())
@@ -153,9 +150,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
     documents are written as often as they come.
     """
     named = documents.select(F.when(F.col("doc_id").isNull(), F.raise_error(F.lit("a document has no doc_id"))).otherwise(F.col("doc_id")).cast("long").alias("doc_id"), "text")
-    encoded = materialize(named.mapInArrow(_encoder(tokenizer, end_id), "doc_id long, ids binary"), "token-ids")
+    vocabulary = max(TextEncoder.of(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    encoded = materialize(named.mapInArrow(_encoder(tokenizer, end_id, kind), "doc_id long, ids binary"), "token-ids")
     # At most one row for each id of the vocabulary.
-    counts = encoded.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = encoded.select("ids").mapInArrow(_id_counter(kind, vocabulary), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = counts.sort_values(["n", "id"], ascending=[False, True])
     by_rank = counts["id"].to_numpy(np.uint32)
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
@@ -166,7 +165,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
         out.write(by_rank.astype("<u4").tobytes())
     parts = max(1, -(-encoded.count() // FILE_ROWS))
     ordered = encoded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    files = materialize(ordered.mapInArrow(_write(folder, ranks), "file_no long, path string, n_tokens long"), "token-files")
+    files = materialize(ordered.mapInArrow(_write(folder, ranks, kind), "file_no long, path string, n_tokens long"), "token-files")
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
 
