@@ -8,8 +8,7 @@ or more are joined into components.
 A band's bucket never expands into all its pairs. First each class is compared
 with the least class of its bucket, which already joins most of a large group
 of near copies. Only buckets that still hold several components are searched
-further, in blocks, for the remaining pairs whose whole signatures agree often
-enough.
+further, in blocks, for links between those components.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ SIMILARITY_PERCENT = 75
 # Signatures of linked texts agree in fewer than 60 % of 128 coordinates for
 # about one pair in 25,000.
 LEAST_AGREEMENT = 0.6
-BLOCK = 1024
+BLOCK = 512
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,28 +65,36 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(members, pa.list_(pa.int64()))], ["id", "members"])
 
 
-def _agreeing_pairs(group: pa.Table) -> pa.Table:
-    """Pairs between a bucket's two blocks (or within one) that lie in
-    different components and whose signatures agree often enough. A pair is
-    reported only for the first band in which it agrees."""
+def _missing_links(group: pa.Table) -> pa.Table:
+    """Links between a bucket's two blocks (or within one) that join different
+    components: of classes whose signatures agree often enough, the likeliest
+    first, compared on their full sets. Two classes are compared only in the
+    first band in which they agree, and not if a link found before already
+    joins them."""
     side = group.column("block").to_numpy()
     ids = group.column("id").to_numpy()
-    component = group.column("component_id").to_numpy()
+    component = group.column("component_id").to_numpy().copy()
     signature = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
     bands = np.stack(group.column("bands").to_numpy())
+    members = group.column("members").to_numpy()
     key = group.column("key")[0].as_py()
     first, second = group.column("block_a")[0].as_py(), group.column("block_b")[0].as_py()
     left, right = np.flatnonzero(side == first), np.flatnonzero(side == second)
-    out_a, out_b = [], []
+    links = []
     for i in left:
         others = right[(component[right] != component[i]) & ((first != second) | (ids[right] > ids[i]))]
-        others = others[(signature[others] == signature[i]).mean(axis=1) >= LEAST_AGREEMENT]
-        if len(others):
-            equal = bands[others] == bands[i]
-            others = others[bands[i][equal.argmax(axis=1)] == key]
-            out_a.append(np.full(len(others), ids[i])), out_b.append(ids[others])
-    empty = np.zeros(0, np.int64)
-    return pa.table({"a": np.concatenate([empty, *out_a]), "b": np.concatenate([empty, *out_b])})
+        agreement = (signature[others] == signature[i]).mean(axis=1)
+        others = others[np.argsort(-agreement, kind="stable")[: int((agreement >= LEAST_AGREEMENT).sum())]]
+        others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == key]
+        for j in others:
+            if component[i] == component[j]:
+                continue
+            shared = len(np.intersect1d(members[i], members[j], assume_unique=True))
+            if 100 * shared >= SIMILARITY_PERCENT * (len(members[i]) + len(members[j]) - shared):
+                links.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -104,6 +111,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _open_buckets(buckets: DataFrame, joined: DataFrame, leading: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their
+    signatures, once for each pair of blocks that their block belongs to."""
+    labelled = materialize(
+        buckets.select("key", "id")
+        .join(joined.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component_id", F.coalesce("component_id", "id")),
+        "near-labelled",
+    )
+    open_keys = (
+        labelled.groupBy("key")
+        .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"))
+        .where("low < high")
+        .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    return (
+        labelled.join(open_keys, "key")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", "id", "component_id", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
+        .join(leading.select("id", "signature", "bands"), "id")
+    )
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """For each row of ``documents`` (``doc_id``, ``text``): ``doc_id``,
     ``n_shingles`` (size of the text's set), ``component_id`` (least document
@@ -135,31 +166,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined = connected_components(links, "near-components")
 
     # Buckets that still hold several components.
-    labelled = materialize(
-        buckets.select("key", "id")
-        .join(joined.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "id")),
-        "near-labelled",
-    )
-    open_keys = (
-        labelled.groupBy("key")
-        .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"))
-        .where("low < high")
-        .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    )
-    searched = (
-        labelled.join(open_keys, "key")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", "id", "component_id", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
-        .join(leading.select("id", "signature", "bands"), "id")
-    )
-    rest = searched.groupBy("key", "block_a", "block_b").applyInArrow(_agreeing_pairs, "a long, b long")
-    more = materialize(_confirmed(rest, sets), "near-links")
+    searched = _open_buckets(buckets, joined, leading).join(sets, "id")
+    more = searched.groupBy("key", "block_a", "block_b").applyInArrow(_missing_links, "a long, b long")
     stars = joined.select(F.col("node").alias("a"), F.col("component_id").alias("b"))
-    final = connected_components(stars.unionByName(more), "near-components")
+    joined = connected_components(stars.unionByName(more), "near-components")
 
-    of_class = classes.join(final.withColumnRenamed("node", "id"), "id", "left").select(
+    of_class = classes.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
         "set_name", F.coalesce("component_id", "id").alias("component_id")
     )
     found = base.select("doc_id", "n_shingles", "set_name").join(of_class, "set_name", "left")
