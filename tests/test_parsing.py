@@ -34,6 +34,9 @@ DATES = [
     ("2025-02-031", None),
     (" 2025-02-03", None),
     ("date", None),
+    ("2025-02-03\n", None),
+    ("0000-01-01", None),
+    ("0001-01-01", dt.date(1, 1, 1)),
 ]
 
 INTEGERS = [
@@ -50,6 +53,8 @@ INTEGERS = [
     ("45.2k", None),
     (" 123", None),
     ("١٢٣", None),  # non-ASCII digits
+    ("12500\n", None),
+    ("12500\r\n", None),
 ]
 
 
@@ -132,3 +137,8 @@ def test_parsed_dates_round_trip_to_month_labels(spark, value):
     df = spark.createDataFrame([(value,)], "t string")
     label = df.select(month_label(parse_date_text("t")).alias("m")).first().m
     assert label == f"{value[:4]}-{int(value[5:7])}"
+
+
+def test_zip_code_followed_by_a_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("00501",), ("00501\n",), ("00501\r\n",)], "z string")
+    assert [r.n for r in df.select(zipcode_number("z").alias("n")).collect()] == [501, None, None]

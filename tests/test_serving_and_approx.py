@@ -82,10 +82,37 @@ def test_jdbc_read_failure_is_an_error_not_an_empty_history(spark):
     The URL names no real database and no driver for it exists."""
     import pytest
 
-    from vehiclemarket.sources.serving import JdbcServing, _sql_state
+    from vehiclemarket.sources.serving import JdbcServing
 
     store = JdbcServing(spark, "jdbc:nosuchdb://nowhere.invalid/serving")
     with pytest.raises(Exception):
         P.read_published(spark, store, "summary_base")
-    assert _sql_state(Exception("Table not found. SQLState: 42S02")) == "42S02"
-    assert _sql_state(Exception("Connection refused. SQLState: 08001")) == "08001"
+
+
+def test_only_a_missing_table_reads_as_nothing_published(spark, monkeypatch):
+    """The errors are made up for the test, of the Java classes that a
+    database's driver and Spark throw."""
+    import pytest
+    from pyspark.errors.exceptions.captured import UnknownException
+
+    from vehiclemarket.sources.serving import JdbcServing
+
+    java = spark._jvm.java
+    store = JdbcServing(spark, "jdbc:nosuchdb://nowhere.invalid/serving")
+
+    def fail_with(state, wrapped):
+        cause = java.sql.SQLException("made up", state)
+        error = UnknownException(origin=java.lang.RuntimeException("reading failed", cause) if wrapped else cause)
+
+        def fail(table):
+            raise error
+
+        monkeypatch.setattr(store, "_reader", fail)
+
+    for wrapped in (False, True):
+        fail_with("42S02", wrapped)
+        assert store.read("summary_base") is None
+        for state in ("08001", "42000"):
+            fail_with(state, wrapped)
+            with pytest.raises(UnknownException):
+                store.read("summary_base")

@@ -55,3 +55,30 @@ def test_csv_dumps_stream_into_the_sale_table_and_totals(spark, tmp_path):
     assert got == {("acme_alpha_lx", "2019-1"): (2, 38500), ("acme_alpha_lx", "2019-2"): (1, 17000)}
     assert stored.where(F.col("year_month").isNull()).count() == 0
     W.drop_database(spark, wh.database)
+
+
+def _totals_of(spark, tmp_path, *dumps):
+    """Totals after each of the dumps has landed and been taken."""
+    catalog, zips = spark.createDataFrame(CATALOG, S.VEHICLE_TYPES), spark.createDataFrame(ZIPS, S.ZIP_STATES)
+    landing, found = tmp_path / "landing", []
+    landing.mkdir()
+    for i, lines in enumerate(dumps):
+        (landing / f"dump_{i}.csv").write_text("\n".join(["vin,date,price,miles,zip", *lines]) + "\n")
+        time.sleep(1.1)
+        STREAM.start_monthly_totals(
+            spark, str(landing), catalog, zips, str(tmp_path / "totals"), str(tmp_path / "ck"), source_format="csv"
+        ).awaitTermination()
+        found.append([(r.total_records, r.price_total) for r in STREAM.latest_totals(spark, str(tmp_path / "totals")).collect()])
+    return found
+
+
+def test_a_repeated_copy_is_not_counted_twice(spark, tmp_path):
+    first = "1AAAA1119KA000001,2019-01-05,20000,30000,01234"
+    other = "1AAAA1119KA000001,2019-01-05,19000,,01234"
+    assert _totals_of(spark, tmp_path, [first, other], [first]) == [[(1, 20000)], [(1, 20000)]]
+
+
+def test_a_sale_displaced_by_an_invalid_copy_leaves_the_totals(spark, tmp_path):
+    sale = "1AAAA1119KA000001,2019-01-05,20000,30000,01234"
+    dearer = "1AAAA1119KA000001,2019-01-05,21000,,01234"
+    assert _totals_of(spark, tmp_path, [sale], [dearer]) == [[(1, 20000)], []]

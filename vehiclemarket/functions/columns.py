@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from vehiclemarket import schemas as S
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+# \z is the very end; "$" would also match before a final line break.
+_DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -51,8 +52,8 @@ def window_cutoff(anchor: str | Column, months: int | Column) -> Column:
 
 
 def parse_date_text(text: str | Column) -> Column:
-    """'Y-M-D' with a 4-digit year and 1-2 digit month and day naming a real
-    day, else null."""
+    """'Y-M-D' with a 4-digit year from 0001 and 1-2 digit month and day naming
+    a real day, else null."""
     t = col(text)
     return F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, "y-M-d"))
 

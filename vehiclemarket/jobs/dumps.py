@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vehiclemarket.operators import enrich as E
 from vehiclemarket.operators import parse as PA
 from vehiclemarket.operators import quality as Q
-from vehiclemarket.operators.groups import materialize
 from vehiclemarket.settings import new_scratch_dir
 from vehiclemarket.sources import tables as T
 
@@ -97,8 +96,7 @@ def dump_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_band_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid imported sales placed below, within or above their type's published band."""
-    imported = materialize(import_rows(spark, data_dir), "import-batch")
-    return Q.price_band_position(imported, T.served_summary(spark, data_dir, "summary_base"))
+    return Q.price_band_position(import_rows(spark, data_dir), T.served_summary(spark, data_dir, "summary_base"))
 
 
 def dump_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,14 @@ from vehiclemarket.sources.tables import sale_history
 SCORE_COLUMNS = ["vin", "date", "ymmt_id", "price", "miles"]
 
 
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales with a vehicle type, for reports that read them once."""
+    return not_null_keys(C.clean_sales(sale_history(spark, data_dir)), ["ymmt_id"])
+
+
 def _typed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales with a vehicle type, written once for the passes that follow."""
-    rows = not_null_keys(C.clean_sales(sale_history(spark, data_dir)), ["ymmt_id"])
-    return materialize(rows, "clean-sales")
+    return materialize(_typed(spark, data_dir), "clean-sales")
 
 
 # -- cleaning -------------------------------------------------------------------
@@ -88,27 +92,27 @@ def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type over clean sales: date range, count, price and miles totals."""
-    return R.group_totals(_typed_clean(spark, data_dir))
+    return R.group_totals(_typed(spark, data_dir))
 
 
 def group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type over clean sales: mean and sample deviation of price, mean miles."""
-    return R.group_moments(_typed_clean(spark, data_dir))
+    return R.group_moments(_typed(spark, data_dir))
 
 
 def certainty_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type: confidence from the sale count, with the price band it qualifies."""
-    return R.certainty_by_group(_typed_clean(spark, data_dir))
+    return R.certainty_by_group(_typed(spark, data_dir))
 
 
 def price_mileage_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type: least-squares line of price on miles."""
-    return R.price_mileage_regression(_typed_clean(spark, data_dir))
+    return R.price_mileage_regression(_typed(spark, data_dir))
 
 
 def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type: spread of miles and mean squared residual of the price line."""
-    return R.regression_error(_typed_clean(spark, data_dir))
+    return R.regression_error(_typed(spark, data_dir))
 
 
 def group_median_mad(spark: SparkSession, data_dir: str) -> DataFrame:

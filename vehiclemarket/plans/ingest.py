@@ -2,10 +2,9 @@
 
 ``import_sales`` is the one-shot import: every run appends every dump it is
 given, so running it twice stores each sale twice (the summaries de-duplicate
-by VIN and date). ``import_dump_files_once`` treats each dump file as a unit:
-the unit is written as a load whose id derives from its file names, so
-writing it again replaces it, and loaded files are recorded in a load log, so
-reruns and restarts skip what is already stored.
+by VIN and date). ``import_dump_files_once`` stores each dump file once: a load
+is planned with its files, written, and then recorded. A load that was planned
+but not recorded is written again under the same id, which replaces it.
 """
 
 from __future__ import annotations
@@ -16,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclemarket.operators.enrich import import_rows
-from vehiclemarket.operators.groups import materialize
 from vehiclemarket.operators.parse import malformed_sale_rows, parse_sale_dumps
 from vehiclemarket.plans import warehouse as W
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS
 
 LOAD_LOG_SCHEMA = "dump_file string, rows bigint, loaded_at timestamp"
+LOAD_PLAN_SCHEMA = "dump_file string, load_id string"
 
 
 def store_lookups(
@@ -57,40 +56,42 @@ def import_sales(
 
     Creates the database if missing and stores the lookups when absent.
     Malformed lines are dropped (and written to ``quarantine_path`` if given).
-    Returns the rows appended, read back from the written batch.
+    Returns the rows appended, read back from the sale table.
     """
     W.create_database(spark, wh.database, database_location)
     catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
     if quarantine_path:
         quarantine(dump_rows, quarantine_path)
-    batch = materialize(
-        import_rows(parse_sale_dumps(dump_rows), catalog, zips, max_broadcast_rows), "import-batch"
-    )
-    W.append_sales(batch, wh.sales_table)
-    return batch
+    load_id = W.new_load_id()
+    W.write_load(import_rows(parse_sale_dumps(dump_rows), catalog, zips, max_broadcast_rows), wh.sales_table, load_id)
+    return W.read_load(spark, wh.sales_table, load_id)
 
 
-def ensure_load_log(spark: SparkSession, wh: W.Warehouse) -> str:
-    """The load log table (dump file, lines, load time), created empty when missing."""
-    table = wh.table(wh.load_log)
+def _ensure_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The table as it stands, created empty when missing."""
     if not W.table_exists(spark, table):
-        spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("ignore").format("parquet").saveAsTable(table)
-    return table
-
-
-def pending_dump_files(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame) -> list[str]:
-    """Dump files not yet in the load log, oldest landing first. Only file
-    names reach the driver."""
-    log = spark.table(ensure_load_log(spark, wh)).select("dump_file")
-    files = (
-        dump_rows.groupBy("dump_file")
-        .agg(F.min("dump_time").alias("_landed"))
-        .join(log, "dump_file", "left_anti")
-        .orderBy("_landed", "dump_file")
-        .select("dump_file")
-        .collect()
-    )
-    return [r["dump_file"] for r in files]
+        spark.createDataFrame([], schema).write.mode("ignore").format("parquet").saveAsTable(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def _next_load(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame, files_per_load: int | None) -> str | None:
+    """The id of a load that was planned but not finished, or else of a new
+    one, planned here, over the files that no load has yet, the oldest landing
+    first; None if there is no such file."""
+    log = _ensure_table(spark, wh.table(wh.load_log), LOAD_LOG_SCHEMA)
+    plan = _ensure_table(spark, wh.table(wh.load_plan), LOAD_PLAN_SCHEMA)
+    unfinished = plan.join(log, "dump_file", "left_anti").agg(F.min("load_id")).first()[0]
+    if unfinished:
+        return unfinished
+    pending = dump_rows.groupBy("dump_file").agg(F.min("dump_time").alias("landed")).join(log, "dump_file", "left_anti")
+    if files_per_load is not None:
+        pending = pending.orderBy("landed", "dump_file").limit(files_per_load)
+    load_id = W.new_load_id("files")
+    pending.select("dump_file", F.lit(load_id).alias("load_id")).write.mode("append").format("parquet").saveAsTable(wh.table(wh.load_plan))
+    spark.catalog.refreshTable(wh.table(wh.load_plan))
+    planned = spark.table(wh.table(wh.load_plan)).where(F.col("load_id") == load_id)
+    return None if planned.isEmpty() else load_id
 
 
 def import_dump_files_once(
@@ -99,38 +100,30 @@ def import_dump_files_once(
     dump_rows: DataFrame,
     vehicle_types: DataFrame,
     zip_states: DataFrame,
-    files_per_unit: int = 1,
+    files_per_load: int | None = None,
     database_location: str | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    stop_after_units: int | None = None,
+    stop_after_loads: int | None = None,
 ) -> int:
-    """Import each dump file exactly once, in landing order.
-
-    A unit of ``files_per_unit`` files is written as one load and then
-    recorded in the load log. The next run starts at the first unrecorded
-    file; a unit whose write committed but whose record did not is written
-    again under the same load id, which replaces it rather than adding it
-    twice. Returns the number of units loaded. ``stop_after_units`` ends the
-    run early, as an interrupted run would.
+    """Import each dump file exactly once.
+
+    A run first finishes the load that an earlier run left unfinished, with
+    the same files, and then takes all other new files as one load, or
+    ``files_per_load`` at a time. Returns the number of loads.
+    ``stop_after_loads`` ends the run early, as an interrupted run would.
     """
     W.create_database(spark, wh.database, database_location)
     catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
-    log_table = ensure_load_log(spark, wh)
-    pending = pending_dump_files(spark, wh, dump_rows)
-    units = [pending[i : i + files_per_unit] for i in range(0, len(pending), files_per_unit)]
     done = 0
-    for unit in units:
-        if stop_after_units is not None and done >= stop_after_units:
+    while stop_after_loads is None or done < stop_after_loads:
+        load_id = _next_load(spark, wh, dump_rows, files_per_load)
+        if load_id is None:
             break
-        lines = dump_rows.where(F.col("dump_file").isin(unit))
-        batch = materialize(import_rows(parse_sale_dumps(lines), catalog, zips, max_broadcast_rows), "import-unit")
-        W.write_load(batch, wh.sales_table, W.stable_load_id("files", *unit))
+        files = spark.table(wh.table(wh.load_plan)).where(F.col("load_id") == load_id).select("dump_file")
+        lines = dump_rows.join(files, "dump_file", "left_semi")
+        W.write_load(import_rows(parse_sale_dumps(lines), catalog, zips, max_broadcast_rows), wh.sales_table, load_id)
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        counts = (
-            lines.groupBy("dump_file")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("loaded_at", F.lit(loaded_at))
-        )
-        counts.write.mode("append").format("parquet").saveAsTable(log_table)
+        counts = lines.groupBy("dump_file").agg(F.count(F.lit(1)).alias("rows")).withColumn("loaded_at", F.lit(loaded_at))
+        counts.write.mode("append").format("parquet").saveAsTable(wh.table(wh.load_log))
         done += 1
     return done

@@ -45,6 +45,7 @@ class Warehouse:
     vehicle_types: str = "ymmt_ids"
     zip_states: str = "zipcodes"
     load_log: str = "loaded_dump_files"
+    load_plan: str = "planned_dump_files"
 
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -129,6 +130,11 @@ def append_sales(sales: DataFrame, table: str) -> None:
     write_load(sales, table, new_load_id())
 
 
+def read_load(spark: SparkSession, table: str, load_id: str) -> DataFrame:
+    """The rows that one load stored."""
+    return spark.table(table).where(F.col(LOAD_COLUMN) == load_id).select(S.SALE_COLUMNS)
+
+
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
     """The stored sale table in declared column order; a missing table is an
     error, not an empty result."""

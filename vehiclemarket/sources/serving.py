@@ -166,16 +166,18 @@ class JdbcServing:
 
 
 def _sql_state(error: Exception) -> str | None:
-    """The SQL state of the underlying java.sql.SQLException, if any."""
-    state = None
-    text = str(error)
-    for marker in ("SQLState: ", "SQLSTATE: ", "SQL state: "):
-        if marker in text:
-            state = text.split(marker, 1)[1][:5]
-    try:
-        cause = error.getSqlState()  # Spark errors expose their own state
-        if cause and cause not in ("XX000", "58030") and state is None:
-            state = cause
-    except AttributeError:
-        pass
-    return state
+    """The SQL state of the database's own error behind ``error``, if any.
+
+    Spark passes a database's java.sql.SQLException on, alone or as the cause
+    of an error of its own. Spark's errors have a state too, which says nothing
+    about the database, so only the database's counts.
+    """
+    java = getattr(error, "_origin", None) or getattr(error, "java_exception", None)
+    for _ in range(20):
+        if java is None:
+            return None
+        name = java.getClass().getName()
+        if "SQL" in name and not name.startswith("org.apache.spark."):
+            return java.getSQLState()
+        java = java.getCause()
+    return None

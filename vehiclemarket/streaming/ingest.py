@@ -10,27 +10,29 @@ scheduled run; without it the query keeps running.
   and a replayed batch replaces its own earlier write.
 * ``start_monthly_totals`` keeps running sale counts and price totals per
   vehicle type and sale month. The kept copy of each (vin, date) lives in the
-  streaming state store; when a later copy wins, the job retracts the old
-  copy's contribution and adds the new one, so only changed keys are touched.
+  streaming state store. Each micro-batch stores the copies that changed, by
+  month, and sums up anew the months that have any.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vehiclemarket import schemas as S
-from vehiclemarket.functions.columns import is_valid_sale
+from vehiclemarket.functions.columns import is_valid_sale, month_label
 from vehiclemarket.operators.enrich import import_rows
 from vehiclemarket.operators.parse import parse_sale_dumps
 from vehiclemarket.plans import warehouse as W
 
+# Each micro-batch of the import adds a partition to every month that it has
+# sales of, so batches are large; what has landed is still taken at once.
+FILES_PER_BATCH = 100
+
 
 def dump_stream(
-    spark: SparkSession, landing_dir: str, files_per_batch: int = 1, source_format: str = "parquet"
+    spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH, source_format: str = "parquet"
 ) -> DataFrame:
     """Raw dump lines (the ``DUMP_ROWS`` schema) from files landing in
     ``landing_dir``, oldest first, ``files_per_batch`` files per micro-batch.
@@ -75,7 +77,7 @@ def start_sale_import(
     vehicle_types: DataFrame,
     zip_states: DataFrame,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     trigger_once: bool = True,
     source_format: str = "parquet",
 ) -> StreamingQuery:
@@ -101,99 +103,34 @@ def start_sale_import(
 
 # -- running monthly totals ------------------------------------------------------------
 
-KEPT_FIELDS = ["price", "miles", "zip", "ymmt_id", "state", "vin_prefix", "year_month"]
-KEPT_STATE = "price long, miles long, zip int, ymmt_id string, state string, vin_prefix string, year_month string"
-DELTAS = "ymmt_id string, year_month string, price long, miles long, sign int"
+COPIES = "vin string, date date, price long, miles long, zip int, ymmt_id string, state string, batch_id long, year_month string"
+TOTALS = "ymmt_id string, total_records long, price_total long, year_month string"
 
 
-def greatest_copy_function():
-    """The per-(vin, date) state function of the monthly totals.
+def _greatest_copy() -> Column:
+    """The greatest copy by price, miles, zip, type and state, each descending
+    with nulls last, as the batch de-duplication chooses it."""
+    return F.max(F.struct(*S.DEDUPE_ORDER)).alias("kept")
 
-    It keeps the greatest copy seen so far (price, miles, zip, ymmt_id,
-    state, each descending with nulls last, as the batch de-duplication
-    orders them). When the kept copy changes it emits the old copy with sign
-    -1 and the new one with sign +1. Built as a closure so that executors
-    receive it by value and need nothing but pandas.
-    """
-    fields = list(KEPT_FIELDS)
-
-    def native(v):
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            return None
-        return v.item() if hasattr(v, "item") else v
-
-    def order_key(row: tuple) -> tuple:
-        return tuple((0, 0) if v is None else (1, v) for v in row[:5])
-
-    def keep_greatest_copy(key, batches, state):
-        current = tuple(state.get) if state.exists else None
-        best = current
-        for pdf in batches:
-            for row in pdf[fields].itertuples(index=False, name=None):
-                row = tuple(native(v) for v in row)
-                if best is None or order_key(row) > order_key(best):
-                    best = row
-        if best == current:
-            return
-        rows = [best] if current is None else [current, best]
-        signs = [1] if current is None else [-1, 1]
-        state.update(best)
-        yield pd.DataFrame(
-            {
-                "ymmt_id": [r[3] for r in rows],
-                "year_month": [r[6] for r in rows],
-                "price": [r[0] for r in rows],
-                "miles": [r[1] for r in rows],
-                "sign": signs,
-            }
-        )
-
-    return keep_greatest_copy
-
-
-def fold_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Apply retract/insert deltas of kept copies to monthly totals. Only valid
-    sales with a vehicle type and a month count."""
-    counted = deltas.where(
-        is_valid_sale() & F.col("ymmt_id").isNotNull() & F.col("year_month").isNotNull()
-    )
-    change = counted.groupBy("ymmt_id", "year_month").agg(
-        F.sum("sign").alias("_d_records"), F.sum(F.col("price") * F.col("sign")).alias("_d_price")
-    )
-    if previous is None:
-        merged = change.select(
-            "ymmt_id", "year_month", F.col("_d_records").alias("total_records"), F.col("_d_price").alias("price_total")
-        )
-    else:
-        merged = previous.join(change, ["ymmt_id", "year_month"], "full").select(
-            "ymmt_id",
-            "year_month",
-            (F.coalesce("total_records", F.lit(0)) + F.coalesce("_d_records", F.lit(0))).alias("total_records"),
-            (F.coalesce("price_total", F.lit(0)) + F.coalesce("_d_price", F.lit(0))).alias("price_total"),
-        )
-    return merged.where(F.col("total_records") > 0).select(
-        "ymmt_id",
-        "year_month",
-        F.col("total_records").cast("bigint"),
-        F.col("price_total").cast("bigint"),
+
+def _replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(folder)
+
+
+def month_totals(copies: DataFrame) -> DataFrame:
+    """Totals by vehicle type and month over the greatest of the ``copies`` of
+    each (vin, date). Types without a valid sale stay, with a count of 0."""
+    kept = copies.groupBy("year_month", "vin", "date").agg(_greatest_copy()).select("year_month", "kept.*")
+    valid = is_valid_sale()
+    return kept.groupBy("ymmt_id", "year_month").agg(
+        F.count_if(valid).alias("total_records"), F.coalesce(F.sum(F.when(valid, F.col("price"))), F.lit(0)).alias("price_total")
     )
 
 
-def latest_totals(spark: SparkSession, totals_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """The newest totals snapshot (optionally the newest before a batch), or
-    None when there is none yet."""
-    try:
-        snaps = spark.read.parquet(totals_dir)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-    if before_batch is not None:
-        snaps = snaps.where(F.col("batch_id") < before_batch)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The totals as of the last finished micro-batch."""
+    totals = spark.read.schema(TOTALS).parquet(f"{totals_dir}/totals")
+    return totals.where("total_records > 0 and ymmt_id is not null").select("ymmt_id", "year_month", "total_records", "price_total")
 
 
 def start_monthly_totals(
@@ -203,40 +140,28 @@ def start_monthly_totals(
     zip_states: DataFrame,
     totals_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     trigger_once: bool = True,
     source_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the running monthly totals.
 
-    Each micro-batch writes a full snapshot of the totals as partition
-    ``batch_id`` of ``totals_dir``, computed from the previous snapshot and
-    the batch's deltas. A replayed batch rewrites its own snapshot from the
-    same inputs, so replays change nothing.
+    ``totals_dir`` gets two tables. ``copies`` has the kept copies that each
+    micro-batch changed, by month and batch, and ``totals`` a partition for
+    each month. A batch replaces its own copies and sums up the months that it
+    has copies of, so replaying it changes nothing.
     """
     lines = dump_stream(spark, landing_dir, files_per_batch, source_format)
     sales = import_rows(parse_sale_dumps(lines), vehicle_types, zip_states)
-    deltas = (
-        sales.where(F.col("date").isNotNull())
-        .groupBy("vin", "date")
-        .applyInPandasWithState(
-            greatest_copy_function(), DELTAS, KEPT_STATE, "update", GroupStateTimeout.NoTimeout
-        )
-    )
+    kept = sales.where(F.col("date").isNotNull()).groupBy("vin", "date").agg(_greatest_copy())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_totals(spark, totals_dir, before_batch=batch_id)
-        snapshot = fold_deltas(previous, batch).withColumn("batch_id", F.lit(batch_id))
-        (
-            snapshot.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(totals_dir)
-        )
-
-    writer = (
-        deltas.writeStream.foreachBatch(apply)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-    )
+        changed = batch.select("vin", "date", "kept.*", F.lit(batch_id).cast("long").alias("batch_id"), month_label("date").alias("year_month"))
+        _replace_partitions(changed, f"{totals_dir}/copies", "year_month", "batch_id")
+        copies = spark.read.schema(COPIES).parquet(f"{totals_dir}/copies")
+        months = [row["year_month"] for row in copies.where(F.col("batch_id") == batch_id).select("year_month").distinct().collect()]
+        if months:
+            _replace_partitions(month_totals(copies.where(F.col("year_month").isin(months))), f"{totals_dir}/totals", "year_month")
+
+    writer = kept.writeStream.foreachBatch(apply).outputMode("update").option("checkpointLocation", checkpoint_dir)
     return _run(writer, trigger_once)
