@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vehiclemarket.llm.expressions import match_spans
+from vehiclemarket.llm.expressions import let, match_spans
 
 # Words are runs of ASCII letters and digits and of all other characters
 # beyond ASCII; A-Z count as a-z.
@@ -115,6 +115,10 @@ def _phrase_places(words: Column, phrase: str) -> Column:
     )
 
 
+def _places_in(phrase: str) -> Column:
+    return let(F.col("words"), lambda words: _phrase_places(words, phrase))
+
+
 def _detections(spaced: Column) -> Column:
     """Places of all rules that match, in the order of suppression: by start,
     the longest and then the surest first."""
@@ -167,11 +171,11 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     no_places = F.array().cast("array<int>")
     columns = {
-        f"places_{k}": F.when(F.contains("spaced", F.lit(f" {phrase} ")), _phrase_places(F.col("words"), phrase)).otherwise(no_places)
+        f"places_{k}": F.when(F.contains("spaced", F.lit(f" {phrase} ")), _places_in(phrase)).otherwise(no_places)
         for k, phrase in enumerate(PHRASES)
     }
     nothing = F.struct(F.lit(0).cast("long").alias("reach"), none.alias("labels"), F.lit(0.0).alias("weight"))
-    columns["standing"] = F.when(F.size("words") > 0, _standing(_detections(F.col("spaced")))).otherwise(nothing)
+    columns["standing"] = F.when(F.size("words") > 0, let(F.col("spaced"), lambda spaced: _standing(_detections(spaced)))).otherwise(nothing)
     found = spaced.withColumns(columns)
     places = [F.col(f"places_{k}") for k in range(len(PHRASES))]
     base = F.array_compact(F.array(*[F.when(F.size(p) > 0, F.lit(label)) for p, label in zip(places, PHRASES.values(), strict=True)]))

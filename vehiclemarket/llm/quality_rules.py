@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vehiclemarket.llm.expressions import total
+from vehiclemarket.llm.expressions import let, total
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
@@ -54,6 +54,14 @@ def _repeated_places(keys: Column, words: Column, n: Column) -> Column:
     return F.sort_array(F.transform(found, lambda x: x % n))
 
 
+def _repeated_words(words: Column) -> Column:
+    """Words in runs that equal another one. Each array is bound once: an
+    expression within a lambda is otherwise computed for every element."""
+    n, width = F.size(words).cast("long"), F.lit(WINDOW_WORDS).cast("long")
+    reach = lambda places: F.transform(places, lambda x, i: F.least(width, F.coalesce(F.get(places, i + 1) - x, width)))
+    return let(_window_keys(words, n), lambda keys: let(_repeated_places(keys, words, n), lambda places: total(reach(places))))
+
+
 def ledger(documents: DataFrame) -> DataFrame:
     """``doc_id``, the measures and ``failed``, the bits of failed rules, for
     each row of ``documents`` (``doc_id``, ``text``).
@@ -81,13 +89,8 @@ def ledger(documents: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
-    n = F.col("n_words")
-    keyed = counted.withColumn("keys", _window_keys(F.col("words"), n))
-    placed = keyed.withColumn("places", _repeated_places(F.col("keys"), F.col("words"), n))
-    p = F.col("places")
-    reach = F.transform(p, lambda x, i: F.least(F.lit(WINDOW_WORDS).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(WINDOW_WORDS).cast("long"))))
-    measured = placed.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", total(reach).alias("n_repeat_words")
+    measured = counted.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", let(F.col("words"), _repeated_words).alias("n_repeat_words")
     )
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for bit, rule in enumerate(RULES.values())]
     failed = bits[0]
