@@ -20,6 +20,7 @@ from vehiclemarket.plans import reports as R
 from vehiclemarket.plans import summaries as SM
 from vehiclemarket.sources.tables import sale_history
 
+FIXED_ANCHOR = dt.date(2025, 5, 31)
 SCORE_COLUMNS = ["vin", "date", "ymmt_id", "price", "miles"]
 
 
@@ -252,12 +253,29 @@ def summary_base_as_of(
     return SM.summary_base(sale_history(spark, data_dir), "z_score", as_of=as_of)
 
 
+def summary_base_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """summary_base_z_score anchored at 31 May 2025, so that reruns over a
+    growing table compare."""
+    return summary_base_as_of(spark, data_dir, FIXED_ANCHOR)
+
+
 # -- market views ---------------------------------------------------------------------
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month mean price per vehicle type, after z_score rejection."""
-    return MK.monthly_price_trend(SM.summary_over_time(sale_history(spark, data_dir), "z_score"))
+    over_time = SM.summary_over_time(sale_history(spark, data_dir), "z_score")
+    return MK.monthly_price_trend(materialize(over_time, "monthly-summary"))
+
+
+def monthly_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price level of each month at equal vehicle type and mileage, after z_score rejection."""
+    return MK.monthly_price_level(materialize(reject_z_score(spark, data_dir), "kept-sales"))
+
+
+def odometer_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales of a vehicle with fewer miles than at an earlier sale."""
+    return MK.odometer_rollbacks(clean_sales(spark, data_dir))
 
 
 def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

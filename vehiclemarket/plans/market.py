@@ -1,13 +1,15 @@
-"""Market views built on the summaries: how a vehicle type's price moves from
-month to month, and how each state's price compares with the type's price
-over all states."""
+"""Market views: how prices move from month to month, for each vehicle type and
+for used vehicles as a whole, how each state's price compares with the type's
+price over all states, and odometer readings that went back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vehiclemarket.functions.aggregates import regression_line
 from vehiclemarket.functions.columns import label_month_start, month_label
+from vehiclemarket.operators.groups import materialize
 
 
 def monthly_price_trend(over_time: DataFrame) -> DataFrame:
@@ -81,3 +83,74 @@ def price_at_mileage(base: DataFrame, miles: tuple[int, ...] = REFERENCE_MILES)
             for m in miles
         ],
     )
+
+
+LEAST_SALES = 3  # fewer give no line worth comparing with
+RATIO_STEPS = 100_000  # steps to a ratio of 1 in the first pass of the median
+
+
+def monthly_price_level(sales: DataFrame) -> DataFrame:
+    """Per month: sales, and 100 times the lower median of price over the price
+    that the vehicle type's line over all months gives at the sale's miles.
+
+    A month in which dearer types sell more is thus no dearer. Types with fewer
+    than three sales, sales whose line gives no positive price, and sales
+    without a month are left out. ``sales`` is read twice, so it should be
+    materialized.
+
+    The median is found in two passes, so that no task ranks a month's sales:
+    first the narrow step of ratios that holds it, then its place in that step.
+    """
+    slope, intercept = regression_line()
+    lines = (
+        sales.groupBy("ymmt_id")
+        .agg(F.count("*").alias("_n"), slope.alias("_slope"), intercept.alias("_intercept"))
+        .where(F.col("_n") >= LEAST_SALES)
+    )
+    expected = F.col("_intercept") + F.col("_slope") * F.col("miles")
+    ratio = F.col("price") / F.col("_expected")
+    ratios = materialize(
+        sales.where("year_month is not null")
+        .join(lines, "ymmt_id")
+        .withColumn("_expected", expected)
+        .where("_expected > 0")
+        .select("year_month", ratio.alias("ratio"), F.floor(ratio * RATIO_STEPS).alias("step")),
+        "price-ratios",
+    )
+    month = Window.partitionBy("year_month")
+    steps = ratios.groupBy("year_month", "step").agg(F.count("*").alias("n"))
+    middle = (
+        steps.withColumn("upto", F.sum("n").over(month.orderBy("step")))
+        .withColumn("sales", F.sum("n").over(month))
+        .withColumn("place", F.ceil(F.col("sales") / 2) - (F.col("upto") - F.col("n")))
+        .where("place between 1 and n")
+        .select("year_month", "step", "sales", "place")
+    )
+    within = Window.partitionBy("year_month").orderBy("ratio")
+    return (
+        ratios.join(middle, ["year_month", "step"])
+        .groupBy("year_month", "sales", "place", "ratio")
+        .agg(F.count("*").alias("n"))
+        .withColumn("upto", F.sum("n").over(within))
+        .where("upto >= place and upto - n < place")
+        .select("year_month", "sales", (100 * F.col("ratio")).alias("price_level"))
+    )
+
+
+def odometer_rollbacks(sales: DataFrame) -> DataFrame:
+    """Sales with fewer miles than the same vehicle had on an earlier day, with
+    the most miles that it had before.
+
+    A vehicle is known by its vin, whatever the spaces around it and the case
+    of A to Z; sales without vin or date are left out. ``sales`` holds one row
+    for each vin and day, so a vehicle has few rows.
+    """
+    vehicle = F.translate(F.trim("vin"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    earlier = Window.partitionBy("_vehicle").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        sales.where("vin is not null and date is not null")
+        .withColumn("_vehicle", vehicle)
+        .withColumn("earlier_miles", F.max("miles").over(earlier))
+        .where("miles < earlier_miles")
+        .select("vin", "date", "ymmt_id", "miles", "earlier_miles")
+    )
