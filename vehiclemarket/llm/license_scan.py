@@ -162,7 +162,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keywords = sorted({word for _, _, keyword in LICENSES for word in keyword.split("|")} - {"cc", "isc", "mit", "general", "font", "zero"})
-    gate = rf"(?i)licen[cs]e|\b(cc|isc|mit)\b|{'|'.join(keywords)}|general public|font license"
+    # Tried only where a word begins, which saves most of the search.
+    gate = rf"(?i)(?<![a-z0-9])(?:licen[cs]e|(?:cc|isc|mit)(?![a-z0-9])|0bsd|{'|'.join(keywords)})"
     worded = documents.select("doc_id", text.alias("text"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     lower = F.translate(F.regexp_replace("text", NOT_WORD, " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
