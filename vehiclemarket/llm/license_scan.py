@@ -123,8 +123,11 @@ def _places_in(phrase: str) -> Column:
 
 def _detections(spaced: Column) -> Column:
     """Places of all rules that match, in the order of suppression: by start,
-    the longest and then the surest first."""
-    table = F.filter(_rule_table(), lambda r: F.exists(r["keywords"], lambda k: F.contains(spaced, k)))
+    the longest and then the surest first. Each keyword is looked for once,
+    however many rules have it."""
+    keywords = sorted({word for _, words, *_ in rules() for word in words})
+    present = F.filter(F.array(*[F.lit(word) for word in keywords]), lambda k: F.contains(spaced, k))
+    table = let(present, lambda present: F.filter(_rule_table(), lambda r: F.arrays_overlap(r["keywords"], present)))
     order = lambda r: F.transform(
         match_spans(spaced, r["pattern"]),
         lambda m: F.struct(
