@@ -21,6 +21,8 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
 SHARD_SLOTS = 65_536
+# Slots that one task makes.
+TASK_SLOTS = 131_072
 # Documents of a source whose places one task sums up.
 RUN_DOCUMENTS = 10_000
 
@@ -100,9 +102,11 @@ def mix_slots(layout: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     )
     shards = planned.agg(F.greatest(F.lit(1), F.ceil(F.sum("slots") / SHARD_SLOTS)).alias("shards"))
     # Runs of slots first, so that a large source's slots come from many tasks.
+    # Their number is given, as Spark would merge runs by their own small size.
+    tasks = (planned.agg(F.sum("slots")).first()[0] or 0) // TASK_SLOTS + 1
     runs = planned.where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), (F.col("slots") - 1).cast("long"), F.lit(8192).cast("long"))))
     slots = (
-        runs.repartition("source_no", "run")
+        runs.repartition(tasks, "source_no", "run")
         .withColumn("slot", F.explode(F.sequence("run", F.least(F.col("run") + 8191, F.col("slots") - 1))))
         .withColumn("turn", F.floor(F.col("slot") / F.col("blocks")))
     )
@@ -128,7 +132,8 @@ def mix_pieces(layout: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         .withColumn("upto", F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block_words))
         .select("source_no", "block", "doc_id", "first", (F.col("from") - F.col("first")).alias("from_word"), (F.col("upto") - F.col("from")).alias("n_words"))
     )
-    return mix_slots(layout, block_words).join(within, ["source_no", "block"])
+    # Slots grow with the corpus, though Spark expects few of them: never broadcast.
+    return mix_slots(layout, block_words).hint("merge").join(within, ["source_no", "block"])
 
 
 def taken_words(documents: DataFrame) -> DataFrame:
