@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from vehiclemarket.operators.clean import (
     window_cutoffs,
 )
 from vehiclemarket.plans import publish as P
+from vehiclemarket.plans import reports as R
 from vehiclemarket.plans import summaries as SM
 from vehiclemarket.plans import warehouse as W
+from vehiclemarket.settings import scratch_root
 
 DAY = dt.date(2019, 5, 1)
 
@@ -324,3 +327,28 @@ def test_as_of_anchor_has_no_upper_bound(spark):
     out = {r.month_window: r for r in SM.summary_base(df, "z_score", as_of=dt.date(2019, 4, 30)).collect()}
     assert out[3].total_records == 3 and out[3].end_date == dt.date(2019, 9, 9)
     assert out[6].total_records == 4 and out[6].start_date == dt.date(2019, 1, 20)
+
+
+def test_method_comparison_counts_what_each_method_keeps(spark):
+    """One price of eleven stands out (z 3.02); the others are equal, so their
+    MAD is 0, and equal miles leave every Cook's distance at 0."""
+    df = sales_frame(spark, [(1000, 100)] * 10 + [(1000, 10000)])
+    assert [tuple(r) for r in R.outlier_method_comparison(df).collect()] == [("t1", 11, 10, 11, 0)]
+
+
+@pytest.mark.parametrize("master, warehouse, fails", [
+    ("local[2]", "file:/tmp/warehouse", False),
+    ("yarn", "hdfs://store/warehouse", False),
+    ("yarn", "file:/tmp/warehouse", True),
+])
+def test_scratch_folder_is_shared_on_a_cluster(master, warehouse, fails):
+    conf = {"spark.sql.warehouse.dir": warehouse}
+    session = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: conf.get(key, default)),
+        sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
+    )
+    if fails:
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            scratch_root(session)
+    else:
+        assert scratch_root(session) == f"{warehouse}/_scratch"

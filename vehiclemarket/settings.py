@@ -52,13 +52,16 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for tables that jobs write for themselves.
 
     This is the cluster's ``spark.checkpoint.dir``. When the session has none,
-    the warehouse directory is used, which is shared storage on a cluster.
+    the warehouse directory is used; on a cluster it is an error if that lies
+    on the machine's own disk, which other machines cannot read.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return root.rstrip("/")
 
 
