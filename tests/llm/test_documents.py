@@ -193,6 +193,18 @@ def test_random_strings_are_told_from_names(spark):
     assert sum(got[i] for i in range(300, 400)) == 0
 
 
+def test_copies_of_a_string_set_no_threshold(spark):
+    schema = "length_class int, name long, p double"
+    spread = [(5, i, (i + 0.5) / 100) for i in range(100)]
+    texts = [(5, 1000 + i, 0.02 + i / 4500) for i in range(900)]
+    thresholds = lambda rows: secret_scan.length_thresholds(spark.createDataFrame(rows, schema))[5]
+    assert thresholds(spread + [(5, 100, 0.45)] * 1000) == secret_scan.LEAST_P
+    assert 0.2 <= thresholds(spread + texts) == thresholds(spread + texts + [(5, 100, 0.95)] * 1000)
+    # A few random strings are found alone and among many texts.
+    assert thresholds([(5, 1, 0.3)]) <= 0.05 and thresholds([(5, i, 0.1 + i / 10) for i in range(4)]) <= 0.05
+    assert 0.2 <= thresholds([*texts, (5, 1, 0.4)]) <= 0.4
+
+
 def test_mix_comes_near_its_targets(documents, rows, nothing):
     mixed = source_mix.taken_words(documents).toPandas().set_index("doc_id")
     sizes = {i: len(WORD.findall(t or "")) for i, t, *_ in rows}

@@ -7,7 +7,7 @@ middle, and correlation of neighbouring characters. A random string gets any
 combined p-value equally often; text gets low ones. The threshold for each
 range of lengths is the lowest above which the corpus's own p-values show too
 few strings in excess of an even spread: short strings, whose tests tell
-little, need a higher value than long ones.
+little, need a higher value than long ones. Copies of a string count once.
 """
 
 from __future__ import annotations
@@ -100,23 +100,28 @@ def _spans(kind: str, matches: Column) -> Column:
 
 
 def length_thresholds(candidates: DataFrame) -> dict[int, float]:
-    """For each range of lengths in ``candidates`` (``length_class``, ``p``),
-    the lowest p-value above which no more than ``FALSE_SHARE`` of the strings
-    are in excess of an even spread, judged by the upper half; at least
-    ``LEAST_P``."""
+    """For each range of lengths in ``candidates`` (``length_class``, ``name``,
+    equal for equal strings only, and ``p``), the lowest p-value above which no
+    more than ``FALSE_SHARE`` of the different strings are in excess of an even
+    spread, judged by the upper half; at least ``LEAST_P``.
+
+    Fewer strings than ``STEPS`` show no spread: there, any string passes that
+    isn't among the least random ``FALSE_SHARE`` of random strings."""
+    different = candidates.select("length_class", "name", "p").distinct()
     step = F.least(F.floor(F.col("p") * STEPS), F.lit(STEPS - 1)).cast("int")
     counts: dict[int, list[int]] = {}
     # At most STEPS rows for each doubling of the length.
-    for row in candidates.groupBy("length_class", step.alias("step")).count().collect():
+    for row in different.groupBy("length_class", step.alias("step")).count().collect():
         counts.setdefault(row["length_class"], [0] * STEPS)[row["step"]] = row["count"]
     found = {}
     for length_class, steps in counts.items():
-        random_in_step = sum(steps[STEPS // 2 :]) / (STEPS - STEPS // 2)
-        above, found[length_class] = 0, 1.0
+        # One more than seen, as a few random strings can all lie in the lower half.
+        random_in_step = (sum(steps[STEPS // 2 :]) + 1) / (STEPS - STEPS // 2)
+        above, found[length_class] = 0, FALSE_SHARE if sum(steps) < STEPS else 1.0
         for k in reversed(range(STEPS)):
             above += steps[k]
             if above and above - random_in_step * (STEPS - k) <= FALSE_SHARE * above:
-                found[length_class] = max(LEAST_P, k / STEPS)
+                found[length_class] = min(found[length_class], max(LEAST_P, k / STEPS))
     return found
 
 
@@ -138,7 +143,11 @@ def _known_and_tested(documents: DataFrame, keep: list[str]) -> DataFrame:
     tested = F.transform(
         free,
         lambda m: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), _length_class(m["value"]).alias("length_class"), randomness(m["value"]).alias("p")
+            m["start"].alias("start"),
+            m["end"].alias("end"),
+            _length_class(m["value"]).alias("length_class"),
+            F.xxhash64(m["value"]).alias("name"),
+            randomness(m["value"]).alias("p"),
         ),
     )
     return scanned.select(*keep, "secrets", F.when(F.size("candidates") > 0, tested).alias("tested"))
