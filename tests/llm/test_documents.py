@@ -205,6 +205,18 @@ def test_copies_of_a_string_set_no_threshold(spark):
     assert 0.2 <= thresholds([*texts, (5, 1, 0.4)]) <= 0.4
 
 
+def test_long_strings_are_random_in_part(spark):
+    """The random strings are made up for the test."""
+    rng = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda n: "".join(rng.choices(letters, k=n))
+    words = "-".join(["chapter", "of", "the", "annual", "report", "2024"] * 40)[:1024]
+    texts = [key(512) + words, "A1" * 256 + key(600), key(5000), words, key(530)]
+    frame = spark.createDataFrame([(i, f"é {t} y") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: [(s.start - 2, s.end - 2) for s in r.secrets] for r in secret_scan.scan_secrets(frame, ["doc_id"]).collect()}
+    assert got == {0: [(0, 512)], 1: [(512, 1112)], 2: [(0, 5000)], 3: [], 4: [(0, 530)]}
+
+
 def test_mix_comes_near_its_targets(documents, rows, nothing):
     mixed = source_mix.taken_words(documents).toPandas().set_index("doc_id")
     sizes = {i: len(WORD.findall(t or "")) for i, t, *_ in rows}

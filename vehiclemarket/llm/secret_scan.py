@@ -8,6 +8,7 @@ combined p-value equally often; text gets low ones. The threshold for each
 range of lengths is the lowest above which the corpus's own p-values show too
 few strings in excess of an even spread: short strings, whose tests tell
 little, need a higher value than long ones. Copies of a string count once.
+Long strings are tested in pieces, as they can be random in part.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 # One pattern that every text with any of the above, or a candidate, matches.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-LONGEST_TESTED = 512
+# Pieces in which a string is tested. The last is no shorter than a candidate.
+PIECE = 512
+PIECES = rf".{{{PIECE}}}(?=.{{20}})|.+"
 
 # Alphabets by the encoding they belong to, the narrowest first. Digits,
 # capitals and small letters stand in the order of their codes.
@@ -82,10 +85,10 @@ def randomness(value: Column) -> Column:
         return 1 - F.pow(1 - F.least(F.lit(1.0), least), F.lit(3.0))
 
     return let(
-        F.struct(alphabet.alias("letters"), F.substring(value, 1, LONGEST_TESTED).alias("tested")),
-        lambda x: let(
-            F.transform(F.filter(F.split(x["tested"], ""), lambda c: c != ""), lambda c: (F.position(c, x["letters"]) - 1).cast("double")),
-            lambda codes: tests(codes, F.char_length(x["letters"]).cast("double")),
+        alphabet,
+        lambda letters: let(
+            F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: (F.position(c, letters) - 1).cast("double")),
+            lambda codes: tests(codes, F.char_length(letters).cast("double")),
         ),
     )
 
@@ -95,6 +98,35 @@ def _length_class(value: Column) -> Column:
     return F.floor(F.log2(F.char_length(value))).cast("int")
 
 
+def _tested_pieces(match: Column) -> Column:
+    """The pieces of a match, in order, with their p-values."""
+    return F.transform(
+        F.regexp_extract_all(match["value"], F.lit(PIECES), F.lit(0)),
+        lambda piece, i: F.struct(
+            (match["start"] + i * PIECE).alias("start"),
+            (match["start"] + i * PIECE + F.char_length(piece)).alias("end"),
+            _length_class(piece).alias("length_class"),
+            F.xxhash64(piece).alias("name"),
+            randomness(piece).alias("p"),
+        ),
+    )
+
+
+def _random_pieces(pieces: Column, by_class: Column) -> Column:
+    """Those of a string's pieces that are random. Once one of them passes its
+    threshold, the others need only what random strings seldom miss, all
+    pieces taken together, so that a long key is found to its end."""
+    passes = F.exists(pieces, lambda t: t["p"] >= F.try_element_at(by_class, t["length_class"]))
+    return F.when(passes, F.filter(pieces, lambda t: t["p"] * F.size(pieces) >= LEAST_P)).otherwise(F.slice(pieces, 1, 0))
+
+
+def _joined(pieces: Column) -> Column:
+    """``pieces``, in order, with those that touch made one."""
+    starts = F.filter(pieces, lambda t, i: ~F.get(pieces, i - 1)["end"].eqNullSafe(t["start"]))
+    ends = F.filter(pieces, lambda t, i: ~F.get(pieces, i + 1)["start"].eqNullSafe(t["end"]))
+    return let(ends, lambda ends: F.transform(starts, lambda t, i: F.struct(t["start"].alias("start"), F.get(ends, i)["end"].alias("end"))))
+
+
 def _spans(kind: str, matches: Column) -> Column:
     return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end")))
 
@@ -127,7 +159,7 @@ def length_thresholds(candidates: DataFrame) -> dict[int, float]:
 
 def _known_and_tested(documents: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` with ``secrets`` of the known kinds and ``tested``,
-    the other candidates with their p-values."""
+    the pieces of each other candidate with their p-values."""
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
     assigned = F.filter(match_spans(text, F.lit(ASSIGN), 2), lambda m: F.char_length(m["value"]) >= ASSIGN_LEAST)
@@ -140,16 +172,7 @@ def _known_and_tested(documents: DataFrame, keep: list[str]) -> DataFrame:
     candidates = F.when(text.rlike(CANDIDATE), F.filter(match_spans(text, F.lit(CANDIDATE)), mixed))
     scanned = documents.select(*keep, F.sort_array(known).alias("secrets"), candidates.alias("candidates"))
     free = F.filter("candidates", lambda m: ~F.exists("secrets", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    tested = F.transform(
-        free,
-        lambda m: F.struct(
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-            _length_class(m["value"]).alias("length_class"),
-            F.xxhash64(m["value"]).alias("name"),
-            randomness(m["value"]).alias("p"),
-        ),
-    )
+    tested = F.transform(free, _tested_pieces)
     return scanned.select(*keep, "secrets", F.when(F.size("candidates") > 0, tested).alias("tested"))
 
 
@@ -163,14 +186,15 @@ def scan_secrets(documents: DataFrame, keep: list[str]) -> DataFrame:
     access key id, ``hex`` a long hexadecimal string; matches of one kind
     don't overlap. ``random`` are other strings of 20 characters or more, with
     letters and digits, that pass the tests of randomness and touch no span of
-    the first three kinds.
+    the first three kinds; of strings beyond ``PIECE`` characters, the random
+    pieces.
     """
     found = materialize(_known_and_tested(documents, keep), "secrets")
-    thresholds = length_thresholds(found.where("tested is not null").select(F.inline("tested")))
+    thresholds = length_thresholds(found.where("tested is not null").select(F.explode("tested").alias("pieces")).select(F.inline("pieces")))
     if not thresholds:
         return found.drop("tested")
     by_class = F.create_map(*[F.lit(x) for pair in sorted(thresholds.items()) for x in pair])
-    random = F.filter("tested", lambda t: t["p"] >= F.try_element_at(by_class, t["length_class"]))
+    random = F.flatten(F.transform("tested", lambda pieces: let(_random_pieces(pieces, by_class), _joined)))
     spans = F.coalesce(_spans("random", random), F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>"))
     return found.select(*keep, F.sort_array(F.concat("secrets", spans)).alias("secrets"))
 
