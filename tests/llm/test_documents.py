@@ -155,6 +155,48 @@ def test_licenses(spark, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_license_texts_and_notices(spark):
+    granted = "Permission is hereby granted, free of charge, to any person"
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+ *    disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    neither = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software."
+    advertising = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: made by us.\n"
+    provided = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    gnu = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by
+the Free Software Foundation, either version {1} of the License, or (at your option) any later version. See the GNU {0} for more details."""
+    texts = {
+        "Permission is hereby granted, free of charge": "mit",
+        f"{granted} obtaining a copy of this software and associated documentation files (the \"Software\")": "mit",
+        f"{granted} or organization obtaining a copy of the software and accompanying documentation": "bsl-1",
+        f"{fee}, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        f"{fee}.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"": "0bsd",
+        "Redistribution and use in source and binary forms": "bsd",
+        bsd + provided: "bsd-2",
+        f"{bsd} 3. {neither}{provided}": "bsd-3",
+        f"{bsd}{advertising} 4. {neither}{provided}": "bsd-4",
+        gnu.format("General Public License", "3"): "gpl-3",
+        gnu.format("General Public License", "2"): "gpl-2",
+        gnu.format("Lesser General Public License", "2.1"): "lgpl-2.1",
+        gnu.format("Affero General Public License", "3"): "agpl-3",
+        "It comes with the GNU GPL.": "gpl",
+        "It has a BSD license.": "bsd",
+        "Distributed under the 3-clause BSD license.": "bsd-3",
+        "This file was released into the public domain.": "public-domain",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Licensed under the Apache License, Version 2.0": "apache-2",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "With her permission, redistribution of land began in the domain.": "",
+    }
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
+
+
 def test_secrets_and_redaction(spark, nothing):
     """The credentials are made up for the test."""
     key = "AKIA" + "Q7" * 8

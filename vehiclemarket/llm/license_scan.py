@@ -3,11 +3,12 @@
 A rule is a pattern over a text's words with a keyword and a priority. Only
 rules whose keyword occurs are tried. Where detections overlap, one that lies
 within another gives way; of two over the same words, the rule that comes
-first holds.
+first holds. A license named without a version gives way to its versions.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,17 +30,31 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+
+def _gnu(name: str, version: str) -> str:
+    """Names of a version of a GNU license, also as its standard notice and
+    "version 2 of the license" put it."""
+    published = "( as published by the free software foundation)?( either)?"
+    return f"(gnu )?({name}){published}( version| v)? ?{version}|version {version}( or later| or any later version)? of the (gnu )?({name})"
+
+
+GPL = "gpl|general public license( gpl)?"
+LGPL = "lgpl|(lesser|library) general public license( lgpl)?"
+AGPL = "agpl|affero general public license( agpl)?"
+
 # Licenses: label, names as they are written (patterns over single-spaced
 # lower-case words), and a word that every one of the names has.
 LICENSES = [
     ("mit", "mit|expat", "mit|expat"),
     ("apache-2", "apache( software)?( license)?( version)? 2( 0)?", "apache"),
     ("apache-1.1", "apache( software)?( license)?( version)? 1 1", "apache"),
-    ("agpl-3", "(gnu )?(agpl|affero general public license)( version| v)? ?3( 0)?", "agpl|affero"),
-    ("lgpl-2.1", "(gnu )?(lgpl|(lesser|library) general public license)( version| v)? ?2 1", "lgpl|general"),
-    ("lgpl-3", "(gnu )?(lgpl|lesser general public license)( version| v)? ?3( 0)?", "lgpl|general"),
-    ("gpl-2", "(gnu )?(gpl|general public license)( version| v)? ?2( 0)?", "gpl|general"),
-    ("gpl-3", "(gnu )?(gpl|general public license)( version| v)? ?3( 0)?", "gpl|general"),
+    ("agpl-3", _gnu(AGPL, "3( 0)?"), "agpl|affero"),
+    ("lgpl-2", _gnu(LGPL, "2( 0)?"), "lgpl|general"),
+    ("lgpl-2.1", _gnu(LGPL, "2 1"), "lgpl|general"),
+    ("lgpl-3", _gnu(LGPL, "3( 0)?"), "lgpl|general"),
+    ("gpl-1", _gnu(GPL, "1( 0)?"), "gpl|general"),
+    ("gpl-2", _gnu(GPL, "2( 0)?"), "gpl|general"),
+    ("gpl-3", _gnu(GPL, "3( 0)?"), "gpl|general"),
     ("gfdl-1.3", "(gnu )?(gfdl|free documentation license)( version| v)? ?1 3", "gfdl|documentation"),
     ("mpl-1.1", "(mpl|mozilla public license)( version| v)? ?1 1", "mpl|mozilla"),
     ("mpl-2", "(mpl|mozilla public license)( version| v)? ?2( 0)?", "mpl|mozilla"),
@@ -70,6 +85,70 @@ LICENSES = [
     ("all-rights-reserved", "all rights reserved", "reserved"),
     ("proprietary", "(proprietary|commercial) licen[cs]e", "proprietary|commercial"),
 ]
+# Licenses named without a version or number of clauses.
+UNVERSIONED = [
+    ("apache", "apache( software)?", "apache"),
+    ("agpl", f"(gnu )?({AGPL})", "agpl|affero"),
+    ("lgpl", f"(gnu )?({LGPL})", "lgpl|general"),
+    ("gpl", f"(gnu )?({GPL})", "gpl|general"),
+    ("gfdl", "(gnu )?(gfdl|free documentation license)", "gfdl|documentation"),
+    ("mpl", "mpl|mozilla public license", "mpl|mozilla"),
+    ("epl", "epl|eclipse public license", "epl|eclipse"),
+    ("cddl", "cddl|common development and distribution license", "cddl|distribution"),
+    ("eupl", "eupl|european union public licen[cs]e", "eupl|european"),
+    ("bsd", "bsd", "bsd"),
+]
+
+# The licenses' own words, their notices and addresses.
+_MIT = "permission is hereby granted free of charge"
+_ISC = "permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted"
+_BSD = "redistributions? and use in source and binary forms"
+TEXTS = [
+    ("mit", f"{_MIT}( to any person obtaining a copy( of this software( and associated documentation files)?)?)?", "permission"),
+    ("bsl-1", f"{_MIT} to any person or organi[sz]ation obtaining a copy of the software and accompanying documentation", "permission"),
+    ("ofl-1.1", f"{_MIT} to any person obtaining a copy of the font software", "permission"),
+    ("unicode", f"{_MIT} to any person obtaining a copy of (the unicode )?data files", "permission"),
+    ("isc", f"{_ISC}( provided that the above copyright notice)?", "permission"),
+    ("0bsd", f"{_ISC} the software is provided as is", "permission"),
+    ("hpnd", "permission to use copy modify (and )?(distribute|distribute and sell) this software and its documentation for any purpose", "permission"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose", "permission"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document", "permission"),
+    ("bsd", f"{_BSD}( with or without modification)?( are permitted)?", "redistribution"),
+    ("bsd-2", f"{_BSD} .{{0,600}}?with the distribution this software is provided", "redistribution"),
+    ("bsd-3", f"{_BSD} .{{0,600}}?(neither the names? of|the names? of .{{1,200}}? (may|must) not be used to)", "redistribution"),
+    ("bsd-4", f"{_BSD} .{{0,600}}?all advertising materials mentioning .{{1,900}}?endorse or promote products", "redistribution"),
+    ("unlicense", "free and unencumbered software released into the public domain", "domain"),
+    ("public-domain", "(released|placed|dedicated|put|donated|given) (in|into|to|in to) the public domain", "domain"),
+    ("public-domain", "(is|are) (hereby |now )?(in|part of) the public domain", "domain"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document", "verbatim"),
+    ("apache-2", "apache( software)? license( version| v)? ?2( 0)?", "apache"),
+    ("apache-2", "apache org licenses license 2 0", "apache"),
+    ("apache-1.1", "apache( software)? license( version| v)? ?1 1", "apache"),
+    ("mit", "opensource org licenses? mit( license)?", "opensource"),
+    ("bsd", "opensource org licenses? bsd license", "opensource"),
+    ("bsd-2", "opensource org licenses? bsd 2 clause", "opensource"),
+    ("bsd-3", "opensource org licenses? bsd 3 clause", "opensource"),
+    ("gpl", "gnu org (copyleft|licenses) gpl", "gpl"),
+    ("gpl-2", "gnu org licenses (old licenses )?gpl 2 0", "gpl"),
+    ("gpl-3", "gnu org licenses gpl 3 0", "gpl"),
+    ("lgpl-2.1", "gnu org licenses (old licenses )?lgpl 2 1", "lgpl"),
+    ("lgpl-3", "gnu org licenses lgpl 3 0", "lgpl"),
+    ("agpl-3", "gnu org licenses agpl 3 0", "agpl"),
+    ("mpl-2", "mozilla org (en us )?mpl 2 0", "mozilla"),
+    ("epl-1", "eclipse org legal epl v10", "eclipse"),
+    ("epl-2", "eclipse org legal epl (2 0|v20)", "eclipse"),
+    ("cc0", "creativecommons org publicdomain zero", "creativecommons"),
+    ("cc-by", "creativecommons org licenses by", "creativecommons"),
+    ("cc-by-sa", "creativecommons org licenses by sa", "creativecommons"),
+    ("cc-by-nd", "creativecommons org licenses by nd", "creativecommons"),
+    ("cc-by-nc", "creativecommons org licenses by nc", "creativecommons"),
+    ("cc-by-nc-sa", "creativecommons org licenses by nc sa", "creativecommons"),
+    ("cc-by-nc-nd", "creativecommons org licenses by nc nd", "creativecommons"),
+    ("ms-pl", "microsoft public license|ms pl", "microsoft|ms pl"),
+    ("ms-rl", "microsoft reciprocal license", "microsoft"),
+    ("psf-2", "(python software foundation|psf) license( agreement)?( version 2)?", "python|psf"),
+    ("perl", "(under the )?same terms as perl( itself)?", "perl"),
+]
 
 # How a license is stated around its name, the surest first, with the weight
 # that a detection gives the score.
@@ -85,25 +164,31 @@ STATEMENTS = [
     ("({0}) licen[cs]e", 0.6),
 ]
 # Names that state a license without any words around them.
-PLAIN = {"cc0", "cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd", "all-rights-reserved", "unlicense", "wtfpl"}
+PLAIN = {
+    *("agpl", "agpl-3", "lgpl", "lgpl-2", "lgpl-2.1", "lgpl-3", "gpl", "gpl-1", "gpl-2", "gpl-3", "gfdl", "gfdl-1.3", "mpl", "mpl-1.1", "mpl-2"),
+    *("cc0", "cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd", "all-rights-reserved", "unlicense", "wtfpl"),
+}
 
 
 def rules() -> list[tuple[str, list[str], str, int, float]]:
     """Label, keywords, pattern, priority and weight of every rule. A text
     that matches the pattern has one of the keywords."""
-    found = []
-    for rank, (statement, weight) in enumerate(STATEMENTS):
-        for label, name, keyword in LICENSES:
+    named = LICENSES + UNVERSIONED
+    found = [(label, keyword.split("|"), f" ({text})(?= )", 0, 1.0) for label, text, keyword in TEXTS]
+    for rank, (statement, weight) in enumerate(STATEMENTS, 1):
+        for label, name, keyword in named:
             found.append((label, keyword.split("|"), f" {statement.format(f'({name})')}(?= )", rank, weight))
-    for label, name, keyword in LICENSES:
+    for label, name, keyword in named:
         if label in PLAIN:
-            found.append((label, keyword.split("|"), f" ({name})(?= )", len(STATEMENTS), 0.5))
+            found.append((label, keyword.split("|"), f" ({name})(?= )", len(STATEMENTS) + 1, 0.5))
     return found
 
 
 def _rule_table() -> Column:
+    # One constant: an expression for each rule would take long to plan.
     names = ("label", "keywords", "pattern", "priority", "weight")
-    return F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(names, rule, strict=True)]) for rule in rules()])
+    table = json.dumps([dict(zip(names, rule, strict=True)) for rule in rules()])
+    return F.from_json(F.lit(table), "array<struct<label string, keywords array<string>, pattern string, priority int, weight double>>")
 
 
 def _phrase_places(words: Column, phrase: str) -> Column:
@@ -153,6 +238,12 @@ def _standing(detections: Column) -> Column:
     )
 
 
+def _without_families(labels: Column) -> Column:
+    """``labels`` without the unversioned ones of which a version is there."""
+    families = [label for label, *_ in UNVERSIONED]
+    return let(labels, lambda all_: F.filter(all_, lambda x: ~(x.isin(families) & F.exists(all_, lambda y: F.startswith(y, F.concat(x, F.lit("-")))))))
+
+
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """For each row of ``documents`` (``doc_id``, ``text``): ``n_words``,
     ``n_base`` (places of the counted phrases), ``first_word`` and
@@ -166,7 +257,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     statements need, and cost one search.
     """
     text = F.coalesce("text", F.lit(""))
-    keywords = sorted({word for _, _, keyword in LICENSES for word in keyword.split("|")} - {"cc", "isc", "mit", "general", "font", "zero"})
+    keywords = sorted({word for _, _, keyword in LICENSES + TEXTS for word in keyword.split("|")} - {"cc", "isc", "mit", "general", "font", "zero"})
     # Tried only where a word begins, which saves most of the search.
     gate = rf"(?i)(?<![a-z0-9])(?:licen[cs]e|(?:cc|isc|mit)(?![a-z0-9])|0bsd|{'|'.join(keywords)})"
     worded = documents.select("doc_id", text.alias("text"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"))
@@ -193,6 +284,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.array_min(every).cast("long").alias("first_word"),
         F.array_max(every).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base, F.col("standing.labels"))), ",").alias("labels"),
+        F.array_join(F.array_sort(_without_families(F.array_union(base, F.col("standing.labels")))), ",").alias("labels"),
         F.when(F.size(every) > 0, F.lit(1.0)).otherwise(F.col("standing.weight")).alias("score"),
     )
