@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vehiclemarket.llm import language_id, packing, secret_scan, source_mix
 from vehiclemarket.llm.near_dedup import near_duplicates
 from vehiclemarket.llm.queries import held_out
-from vehiclemarket.operators.groups import materialize
+from vehiclemarket.operators.groups import materialize, with_row_keys
 from vehiclemarket.sources.tables import read_table
 
 
@@ -30,10 +30,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and of documents
-    that share an id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates. Ids play no part:
+    different texts stay, also if their ids are null or the same."""
+    keyed = with_row_keys(docs, "row_key", "corpus-rows")
+    found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vehiclemarket.llm import language_id, license_scan, packing, quality_rules, secret_scan, source_mix, token_files
 from vehiclemarket.llm.near_dedup import near_duplicates
 
@@ -280,6 +281,20 @@ def test_mix_comes_near_its_targets(documents, rows, nothing):
     assert source_mix.taken_words(nothing).count() == 0
 
 
+def test_documents_with_null_and_shared_ids_stay(spark):
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("aeilnorst", k=6)) for _ in range(50)) for _ in range(12)]
+    ids = [None, None, None, 1, 1, 1, 2, 3, 4, 5, 6, 7]
+    rows = [(i, t, "a", "en") for i, t in zip(ids, texts, strict=True)]
+    frame = spark.createDataFrame([*rows, (None, texts[0], "a", "en"), (8, texts[7], "a", "en")], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    # The only source is taken once, so every word is.
+    mixed = source_mix.mix_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(w for r in mixed for w in r.text.split()) == sorted(w for t in texts for w in t.split())
+    assert sum(len(r.text.split()) for r in mixed if r.doc_id is None) == 150
+
+
 def test_languages_of_held_out_documents(spark, sf001, nothing):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.col("doc_id") % 3 == 1

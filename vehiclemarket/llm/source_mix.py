@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vehiclemarket.operators.groups import materialize
+from vehiclemarket.operators.groups import materialize, with_row_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -154,21 +154,21 @@ def taken_words(documents: DataFrame) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` (``doc_id``, unique; ``text``, ``source`` and others) as
-    the mix takes them: one row for each run of consecutive words taken in one
+    """``documents`` (``text``, ``source`` and others) as the mix takes them: one row for each run of consecutive words taken in one
     pass, with the document's other columns and that run as ``text``, and
-    ``n_chars``, if there, counted anew. Null and empty texts are left out.
+    ``n_chars``, if there, counted anew. Null and empty texts are left out. Ids can be null or shared.
     """
-    pieces = mix_pieces(lay_out(documents))
-    earlier = Window.partitionBy("doc_id", "turn").orderBy("from_word").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = with_row_keys(documents, "row_key", "mix-rows")
+    pieces = mix_pieces(lay_out(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))).withColumnRenamed("doc_id", "row_key")
+    earlier = Window.partitionBy("row_key", "turn").orderBy("from_word").rowsBetween(Window.unboundedPreceding, -1)
     runs = (
         pieces.withColumn("run", F.col("from_word") - F.coalesce(F.sum("n_words").over(earlier), F.lit(0)))
-        .groupBy("doc_id", "turn", "run")
+        .groupBy("row_key", "turn", "run")
         .agg(F.min("from_word").cast("int").alias("from_word"), F.sum("n_words").cast("int").alias("n_words"))
-        .groupBy("doc_id")
+        .groupBy("row_key")
         .agg(F.collect_list(F.struct("from_word", "n_words")).alias("runs"))  # as many as the text has blocks, three times at most
     )
-    worded = documents.join(runs, "doc_id").withColumn("words", F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0)))
+    worded = keyed.join(runs, "row_key").withColumn("words", F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0)))
     piece = F.array_join(F.slice("words", F.col("run.from_word") + 1, F.col("run.n_words")), "")
     mixed = worded.withColumn("run", F.explode("runs")).withColumn("text", piece)
     if "n_chars" in documents.columns:

@@ -29,6 +29,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def with_row_keys(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """``df`` with the column ``key``, another number for each row. It is
+    written once, as rows read anew could get other numbers."""
+    return materialize(df.withColumn(key, F.monotonically_increasing_id()), purpose)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
