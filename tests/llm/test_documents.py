@@ -307,6 +307,15 @@ def test_languages_of_held_out_documents(spark, sf001, nothing):
     assert language_id.predict(odd, language_id.train(nothing), []).where("lang_pred = 'und' and score = 0").count() == 4
 
 
+def test_copies_count_once_in_a_language(spark):
+    copied = ["the cat and the hat", "a dog in the fog", "one fox on a box"]
+    rows = [("en", copied[i % 3]) for i in range(6000)] + [("de", f"der hut und die katze {i}") for i in range(1000, 1300)]
+    trees = language_id.train(spark.createDataFrame(rows, "lang string, text string"), 10)
+    assert trees.languages == ["de", "en"]
+    # A text has as many runs as bytes.
+    assert [trees.counts[trees.of_language == k].sum() for k in (0, 1)] == [10 * len("der hut und die katze 1000"), sum(map(len, copied))]
+
+
 def test_code_lengths_are_those_of_a_probability(spark):
     frame = spark.createDataFrame([("en", "the cat and the hat " * 20), ("de", "der hut und die katze " * 20)], "lang string, text string")
     trees = language_id.train(frame)

@@ -16,10 +16,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Texts to learn from, in each language, on average. Whole texts are used.
+from vehiclemarket.operators.groups import materialize
+
+# Different texts to learn from, in each language, at most. Whole texts are used.
 SAMPLE_TEXTS = 400
 # Three-byte contexts seen less often in the sample are left to shorter ones.
 LEAST_SEEN = 2
@@ -125,15 +127,22 @@ def _escaping(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ContextTrees:
     """Context trees from ``labelled`` (``text``, ``lang``), rows without
-    either left out. About ``sample_texts`` texts of each language are used,
-    chosen by a hash of the text; the model's size is bounded by theirs."""
-    usable = labelled.where("text is not null and lang is not null").select("text", "lang")
+    either left out. Of each language's different texts, the ``sample_texts``
+    with the lowest hashes are used, or all if there are fewer, each once; the
+    model's size is bounded by theirs."""
+    usable = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("name"))
+    different = materialize(usable.select("lang", "name").distinct(), "language-texts")
     # One row for each language.
-    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    sizes = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}
     if not sizes:
         return ContextTrees([], *(np.zeros(0, np.int64) for _ in range(3)))
-    shares = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, sample_texts / n))])
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(shares, F.col("lang")) * 1_000_000)
+    # Hashes are spread evenly: the lowest are surely within this share of
+    # their range, so that few are left to rank.
+    shares = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, (2 * sample_texts + 50) / n))])
+    low = different.where(F.col("name") / F.lit(2.0**64) + 0.5 <= F.try_element_at(shares, F.col("lang")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("name"))
+    lowest = low.withColumn("rank", rank).where(F.col("rank") <= sample_texts).select("lang", "name")
+    chosen = usable.join(F.broadcast(lowest), ["lang", "name"]).dropDuplicates(["lang", "name"]).select("text", "lang")
     runs = chosen.mapInArrow(_count_runs, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
     runs = runs.sort_values(["lang", "run"])
     languages = sorted(runs["lang"].unique())
