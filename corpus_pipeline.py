@@ -20,13 +20,22 @@ from vehiclemarket.operators.groups import materialize, with_row_keys
 from vehiclemarket.sources.tables import read_table
 
 
+# Share of the probability from which a predicted language replaces a label.
+SURE = 0.99
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without language (null texts and texts without a
-    letter), and label those without a label with the predicted one."""
+    """Label documents with the predicted language where the prediction is
+    sure or there is no label. Labels of languages that no text could be learned
+    from stay, as they can't be predicted.
+
+    Rejected are only documents without language: null texts and texts without
+    a letter. If there is nothing to learn from, all documents stay."""
     trees = language_id.train(docs.where(~held_out()))
     predicted = language_id.predict(docs, trees, docs.columns)
     known = predicted.where(F.col("lang_pred") != language_id.UNKNOWN) if trees.languages else predicted
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    replaced = F.col("lang").isNull() | (F.col("lang").isin(trees.languages) & (F.col("score") >= SURE))
+    return known.withColumn("lang", F.when(replaced, F.col("lang_pred")).otherwise(F.col("lang"))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -316,6 +316,17 @@ def test_copies_count_once_in_a_language(spark):
     assert [trees.counts[trees.of_language == k].sum() for k in (0, 1)] == [10 * len("der hut und die katze 1000"), sum(map(len, copied))]
 
 
+def test_sure_predictions_replace_labels(spark):
+    english, german = "the cat and the hat sat on the mat ", "der hut und die katze auf der matte "
+    rows = [(i, f"{t * 5}{i}", "a", lang) for i in range(100) for t, lang in ((english, "en"), (german, "de"))]
+    odd = [(1000, german * 6, "a", "en"), (1001, english * 6, "a", None), (1002, "kissa ja hattu", "a", "fi"), (1003, "123", "a", "en"), (1004, None, "a", "en")]
+    # Only the held-out third has a text in the third language.
+    held = next(i for i in range(2000, 2100) if zlib.crc32(str(i).encode()) % 3 == 1)
+    odd[2] = (held, *odd[2][1:])
+    got = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows + odd, SCHEMA), "")
+    assert {r.doc_id: r.lang for r in got.where("doc_id >= 1000").collect()} == {1000: "de", 1001: "en", held: "fi"}
+
+
 def test_code_lengths_are_those_of_a_probability(spark):
     frame = spark.createDataFrame([("en", "the cat and the hat " * 20), ("de", "der hut und die katze " * 20)], "lang string, text string")
     trees = language_id.train(frame)
