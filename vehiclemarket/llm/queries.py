@@ -1,7 +1,8 @@
 """Corpus jobs over a folder with one ``<table>.parquet`` for each table.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``embeddings``
-has ``vec_id`` and ``embedding``. Tokenizer files are read from the folder that
+has ``vec_id`` and ``embedding``; ``benchmark`` has ``item_id`` and ``text``;
+``labels`` has ``doc_id`` and ``quality``. Tokenizer files are read from the folder that
 the environment variable TOKENIZER_DIR names, unless one is given.
 """
 
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vehiclemarket.llm import language_id, license_scan, packing, quality_rules, secret_scan, source_mix, token_files
+from vehiclemarket.llm import language_id, lexical_search, license_scan, packing, quality_model, quality_rules, secret_scan, source_mix, spelling, token_files
 from vehiclemarket.llm.embedding_dedup import near_duplicate_vectors
 from vehiclemarket.llm.near_dedup import near_duplicates
 from vehiclemarket.sources.tables import read_table
@@ -91,3 +92,29 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of the sources by weight takes from each document."""
     return source_mix.taken_words(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their terms: where
+    to look first for test questions that leaked into the corpus."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the corpus's words into spellings of a more common word."""
+    return spelling.spelling_variants(spelling.count_words(read_table(spark, data_dir, "documents")))
+
+
+# From this probability of good quality on a document counts as good: a wrongly
+# dropped document costs more than a kept bad one.
+LEAST_QUALITY = 0.3
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality as people labelled it. Every fifth by
+    the CRC-32 of its id is never learned from and shows how well that works."""
+    documents = read_table(spark, data_dir, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~unseen).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.predict(documents, quality_model.train(documents.where(~unseen), labels), ["doc_id"])
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))

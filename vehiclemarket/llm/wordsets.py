@@ -56,10 +56,11 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix64((sums[ends] - sums[starts]) * _INVERSE_POWERS[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash for each word of a UTF-8 text, in order."""
+def word_hashes(text: bytes, breaks: np.ndarray = _SPACE) -> np.ndarray:
+    """One hash for each word of a UTF-8 text, in order. ``breaks`` tells of
+    each byte, after A-Z became a-z, whether it stands between words."""
     data = _LOWER[np.frombuffer(text, np.uint8)]
-    edge = np.diff(np.concatenate(([True], _SPACE[data], [True])).view(np.int8))
+    edge = np.diff(np.concatenate(([True], breaks[data], [True])).view(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     if len(data) <= _CHUNK:
         return _hash_words(data, starts, ends)
