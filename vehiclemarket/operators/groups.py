@@ -14,11 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS, new_scratch_dir
 
+# Bits of a row key that hold the row's place in its file; the others number
+# the file, up to eight million.
+FILE_ROW_BITS = 40
+
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared scratch folder and read it
@@ -30,9 +35,29 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_row_keys(df: DataFrame, key: str, purpose: str) -> DataFrame:
-    """``df`` with the column ``key``, another number for each row. It is
-    written once, as rows read anew could get other numbers."""
-    return materialize(df.withColumn(key, F.monotonically_increasing_id()), purpose)
+    """``df`` with the column ``key``, another number for each row, the same
+    whenever the rows are read.
+
+    Rows of files are numbered by file and position, and only the list of
+    files is written. Others are written once, as rows computed anew could get
+    other numbers; so are rows that a join or an explode made of one file row.
+    """
+    keyed = _keyed_by_place(df, key, purpose)
+    if keyed is None or not keyed.groupBy(key).count().where("count > 1").isEmpty():
+        return materialize(df.withColumn(key, F.monotonically_increasing_id()), purpose)
+    return keyed
+
+
+def _keyed_by_place(df: DataFrame, key: str, purpose: str) -> DataFrame | None:
+    """None if the rows don't come from files that number them."""
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+    number = F.row_number().over(Window.orderBy("_file")).cast("long")
+    files = materialize(placed.select("_file").distinct().withColumn("_number", number), purpose)
+    keyed = placed.join(broadcast_if_small(files), "_file")
+    return keyed.select(*df.columns, (F.shiftleft("_number", FILE_ROW_BITS) + F.col("_row")).alias(key))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
