@@ -74,7 +74,7 @@ def text_buckets(text: str | None) -> Iterator[np.ndarray]:
 def _sample_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.unique(np.concatenate([np.zeros(0, np.int64), *text_buckets(x.as_py())]), return_counts=True) for x in batch.column("text")]
-        buckets, counts = (pa.array([x[k] for x in found], pa.list_(pa.int64())) for k in (0, 1))
+        buckets, counts = (pa.array([x[k].astype(np.int32) for x in found], pa.list_(pa.int32())) for k in (0, 1))
         yield pa.RecordBatch.from_arrays([batch.column("name"), batch.column("label"), buckets, counts], ["name", "label", "buckets", "counts"])
 
 
@@ -131,7 +131,7 @@ def train(documents: DataFrame, labels: DataFrame) -> TextModel:
     named = usable.join(judged, "doc_id").groupBy("name", "label").agg(F.min("doc_id").alias("doc_id"))
     chosen = materialize(named.orderBy("name", "label").limit(SAMPLE_TEXTS), "quality-sample")
     texts = documents.select("doc_id", "text").withColumn("name", F.xxhash64("text")).join(F.broadcast(chosen), ["doc_id", "name"])
-    found = texts.dropDuplicates(["name", "label"]).mapInArrow(_sample_buckets, "name long, label int, buckets array<long>, counts array<long>").toArrow()
+    found = texts.dropDuplicates(["name", "label"]).mapInArrow(_sample_buckets, "name long, label int, buckets array<int>, counts array<int>").toArrow()
     rows = sorted(zip(*(found.column(k).to_pylist() for k in ("name", "label")), range(found.num_rows), strict=True))
     lists = [found.column(k).combine_chunks() for k in ("buckets", "counts")]
     return fit([(label, *(x[k].values.to_numpy() for x in lists)) for _, label, k in rows])
