@@ -10,7 +10,6 @@ the prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -29,7 +28,6 @@ MOST_SYMBOLS = 160
 SLICE = 1 << 20
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _START = b"\n\n\n"
@@ -166,7 +164,7 @@ def predict(documents: DataFrame, trees: ContextTrees, keep: list[str]) -> DataF
             languages, scores = [], []
             for value in batch.column("text"):
                 text = value.as_py()
-                if not trees.languages or text is None or not _LETTER.search(text):
+                if not trees.languages or text is None or not any(map(str.isalpha, text)):
                     languages.append(UNKNOWN), scores.append(0.0)
                     continue
                 bits = trees.code_lengths(text)

@@ -158,7 +158,9 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     pass, with the document's other columns and that run as ``text``, and
     ``n_chars``, if there, counted anew. Null and empty texts are left out. Ids can be null or shared.
     """
-    keyed = with_row_keys(documents, "row_key", "mix-rows")
+    # The documents' own columns stay in one, so that none can clash.
+    packed = documents.select(F.struct(*documents.columns).alias("row"), "text", "source")
+    keyed = with_row_keys(packed, "row_key", "mix-rows")
     pieces = mix_pieces(lay_out(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))).withColumnRenamed("doc_id", "row_key")
     earlier = Window.partitionBy("row_key", "turn").orderBy("from_word").rowsBetween(Window.unboundedPreceding, -1)
     runs = (
@@ -168,9 +170,10 @@ def mix_documents(documents: DataFrame) -> DataFrame:
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("from_word", "n_words")).alias("runs"))  # as many as the text has blocks, three times at most
     )
-    worded = keyed.join(runs, "row_key").withColumn("words", F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0)))
+    worded = keyed.select("row_key", "row").join(runs, "row_key").withColumn("words", F.regexp_extract_all("row.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0)))
     piece = F.array_join(F.slice("words", F.col("run.from_word") + 1, F.col("run.n_words")), "")
     mixed = worded.withColumn("run", F.explode("runs")).withColumn("text", piece)
+    changed = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*documents.columns)
+        changed["n_chars"] = F.char_length("text").cast(documents.schema["n_chars"].dataType)
+    return mixed.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in documents.columns])
