@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclemarket.llm import language_id, packing, secret_scan, source_mix
@@ -20,41 +20,54 @@ from vehiclemarket.operators.groups import materialize, with_row_keys
 from vehiclemarket.sources.tables import read_table
 
 
-# Share of the probability from which a predicted language replaces a label.
+# Share of the probability from which a predicted language replaces a label,
+# and the fewest characters for that: short texts of names alone look sure too.
 SURE = 0.99
+LEAST_SURE_LENGTH = 200
+
+
+def _packed(docs: DataFrame, *read: str) -> DataFrame:
+    """The documents as one column ``row``, beside the columns that a stage
+    reads, so that its working columns can't clash with theirs."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *read)
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    return rows.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label documents with the predicted language where the prediction is
-    sure or there is no label. Labels of languages that no text could be learned
-    from stay, as they can't be predicted.
+    """Label documents with the predicted language where there is no label,
+    or where the prediction is sure and the text long enough to tell. Labels of
+    languages that no text could be learned from stay, as they can't be predicted.
 
     Rejected are only documents without language: null texts and texts without
     a letter. If there is nothing to learn from, all documents stay."""
     trees = language_id.train(docs.where(~held_out()))
-    predicted = language_id.predict(docs, trees, docs.columns)
+    predicted = language_id.predict(_packed(docs, "text"), trees, ["row"])
     known = predicted.where(F.col("lang_pred") != language_id.UNKNOWN) if trees.languages else predicted
-    replaced = F.col("lang").isNull() | (F.col("lang").isin(trees.languages) & (F.col("score") >= SURE))
-    return known.withColumn("lang", F.when(replaced, F.col("lang_pred")).otherwise(F.col("lang"))).select(*docs.columns)
+    label, length = F.col("row.lang"), F.char_length("row.text")
+    replaced = label.isNull() | (label.isin(trees.languages) & (F.col("score") >= SURE) & (length >= LEAST_SURE_LENGTH))
+    return _unpacked(known, docs, lang=F.when(replaced, F.col("lang_pred")).otherwise(label))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates. Ids play no part:
     different texts stay, also if their ids are null or the same."""
-    keyed = with_row_keys(docs, "row_key", "corpus-rows")
-    found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    kept = found.where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    keyed = with_row_keys(_packed(docs, "text"), "doc_id", "corpus-rows")
+    kept = near_duplicates(keyed.select("doc_id", "text")).where("kept").select("doc_id")
+    return _unpacked(keyed.join(kept, "doc_id", "left_semi"), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each secret."""
-    found = secret_scan.scan_secrets(docs, docs.columns)
+    found = secret_scan.scan_secrets(_packed(docs, "text"), ["row", "text"])
     clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, changed).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size("secrets") > 0, length).otherwise(F.col("row.n_chars"))
+    return _unpacked(clean, docs, **changed)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
