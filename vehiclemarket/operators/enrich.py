@@ -46,10 +46,17 @@ def enrich_sales(
 
     Other columns of ``parsed`` (such as the source line) are kept.
     """
-    vehicles = broadcast_if_small(vehicle_lookup(vehicle_types), max_broadcast_rows)
-    zips = broadcast_if_small(zip_lookup(zip_states), max_broadcast_rows)
-    keyed = parsed.withColumn("vin_prefix", vin_prefix("vin"))
-    typed = keyed.join(vehicles, "vin_prefix", "inner")
+    return _tag(parsed, vehicle_lookup(vehicle_types), zip_lookup(zip_states), "inner", max_broadcast_rows)
+
+
+def _tag(
+    sales: DataFrame, vehicles: DataFrame, zips: DataFrame, unknown_vehicles: str, max_broadcast_rows: int
+) -> DataFrame:
+    """``unknown_vehicles``: an inner join drops them, a left one keeps them."""
+    vehicles = broadcast_if_small(vehicles, max_broadcast_rows)
+    zips = broadcast_if_small(zips, max_broadcast_rows)
+    keyed = sales.withColumn("vin_prefix", vin_prefix("vin"))
+    typed = keyed.join(vehicles, "vin_prefix", unknown_vehicles)
     located = typed.join(
         zips, F.col("zip").cast("bigint") == F.col("_zip_number"), "left"
     ).drop("_zip_number")
@@ -66,3 +73,20 @@ def import_rows(
     return enrich_sales(parsed, vehicle_types, zip_states, max_broadcast_rows).select(
         S.SALE_COLUMNS
     )
+
+
+def retag_rows(
+    stored: DataFrame,
+    vehicle_types: DataFrame,
+    zip_states: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Stored sales with their types, states and month labels given anew.
+
+    Rows equal in vin, date, price, miles and zip are one sale, whatever tags
+    they had. A sale gets a row for each distinct pair of matching type and
+    state, and stays, without a type, if the catalog lacks its vehicle.
+    """
+    sales = stored.select("vin", "date", "price", "miles", "zip").distinct()
+    vehicles, zips = vehicle_lookup(vehicle_types).distinct(), zip_lookup(zip_states).distinct()
+    return _tag(sales, vehicles, zips, "left", max_broadcast_rows).select(S.SALE_COLUMNS)

@@ -18,6 +18,7 @@ from vehiclemarket.operators.enrich import import_rows
 from vehiclemarket.operators.parse import malformed_sale_rows, parse_sale_dumps
 from vehiclemarket.plans import warehouse as W
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS
+from vehiclemarket.sources.catalog import ensure_table
 
 LOAD_LOG_SCHEMA = "dump_file string, rows bigint, loaded_at timestamp"
 LOAD_PLAN_SCHEMA = "dump_file string, load_id string"
@@ -67,24 +68,33 @@ def import_sales(
     return W.read_load(spark, wh.sales_table, load_id)
 
 
-def _ensure_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The table as it stands, created empty when missing."""
-    if not W.table_exists(spark, table):
-        spark.createDataFrame([], schema).write.mode("ignore").format("parquet").saveAsTable(table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+def _plan_and_log(spark: SparkSession, wh: W.Warehouse) -> tuple[DataFrame, DataFrame]:
+    log = ensure_table(spark, wh.table(wh.load_log), LOAD_LOG_SCHEMA)
+    return ensure_table(spark, wh.table(wh.load_plan), LOAD_PLAN_SCHEMA), log
+
+
+def waiting_dump_files(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame) -> DataFrame:
+    """Files of loads that an earlier run planned and can't finish yet:
+    ``load_id``, ``dump_file`` and ``missing``, whether it is the input that
+    lacks this file. A load is finished once all its files are there again."""
+    plan, log = _plan_and_log(spark, wh)
+    here = dump_rows.select("dump_file").distinct().withColumn("here", F.lit(True))
+    files = plan.join(log, "dump_file", "left_anti").join(here, "dump_file", "left").withColumn("missing", F.col("here").isNull())
+    waiting = files.groupBy("load_id").agg(F.max("missing").alias("waits")).where("waits").select("load_id")
+    return files.join(waiting, "load_id", "left_semi").select("load_id", "dump_file", "missing")
 
 
 def _next_load(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame, files_per_load: int | None) -> str | None:
-    """The id of a load that was planned but not finished, or else of a new
-    one, planned here, over the files that no load has yet, the oldest landing
-    first; None if there is no such file."""
-    log = _ensure_table(spark, wh.table(wh.load_log), LOAD_LOG_SCHEMA)
-    plan = _ensure_table(spark, wh.table(wh.load_plan), LOAD_PLAN_SCHEMA)
-    unfinished = plan.join(log, "dump_file", "left_anti").agg(F.min("load_id")).first()[0]
+    """The id of a load that was planned and not finished, if all its files
+    are at hand, or else of a new one, planned here, over the files that no load
+    has yet, the oldest landing first; None if there is no such file."""
+    plan, log = _plan_and_log(spark, wh)
+    waiting = waiting_dump_files(spark, wh, dump_rows).select("load_id")
+    unfinished = plan.join(log, "dump_file", "left_anti").join(waiting, "load_id", "left_anti").agg(F.min("load_id")).first()[0]
     if unfinished:
         return unfinished
-    pending = dump_rows.groupBy("dump_file").agg(F.min("dump_time").alias("landed")).join(log, "dump_file", "left_anti")
+    taken = log.select("dump_file").unionByName(plan.select("dump_file"))
+    pending = dump_rows.groupBy("dump_file").agg(F.min("dump_time").alias("landed")).join(taken, "dump_file", "left_anti")
     if files_per_load is not None:
         pending = pending.orderBy("landed", "dump_file").limit(files_per_load)
     load_id = W.new_load_id("files")
@@ -109,7 +119,9 @@ def import_dump_files_once(
 
     A run first finishes the load that an earlier run left unfinished, with
     the same files, and then takes all other new files as one load, or
-    ``files_per_load`` at a time. Returns the number of loads.
+    ``files_per_load`` at a time. Returns the number of loads. An unfinished
+    load waits while one of its files is missing from the input
+    (:func:`waiting_dump_files`); the other files are imported meanwhile.
     ``stop_after_loads`` ends the run early, as an interrupted run would.
     """
     W.create_database(spark, wh.database, database_location)

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from vehiclemarket import schemas as S
 from vehiclemarket.functions.columns import label_month_start
 from vehiclemarket.operators.groups import materialize
+from vehiclemarket.sources.catalog import ensure_table, table_exists
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LOAD_COLUMN = "load_id"
 DROP_BATCH = 500  # partitions dropped per catalog call
+REPLACEMENTS_SCHEMA = "replacement string, step string, load_id string, at timestamp"
 
 
 def _sql_string(value: str) -> str:
@@ -61,11 +63,6 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    """Whether the catalog holds the table."""
-    return spark.catalog.tableExists(table.replace("`", ""))
-
-
 def store_once(df: DataFrame, table: str) -> DataFrame:
     """Store ``df`` as a table only when the table is absent; a stored table is
     never replaced, even if the source changed. Rows are stored as they are.
@@ -135,16 +132,63 @@ def read_load(spark: SparkSession, table: str, load_id: str) -> DataFrame:
     return spark.table(table).where(F.col(LOAD_COLUMN) == load_id).select(S.SALE_COLUMNS)
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """A replacement of stored loads that hasn't finished."""
+
+    load_id: str  # the load that takes their place
+    hidden: list[str]  # loads that readers must not see now
+
+
+def _replacements_table(table: str) -> str:
+    return f"{table[:-1]}_replacements`" if table.endswith("`") else f"{table}_replacements"
+
+
+def record_replacement(spark: SparkSession, table: str, replacement: str, step: str, loads: list[str] | None = None) -> None:
+    """Append a step of a replacement: ``planned`` with the loads that it
+    replaces, ``committed`` or ``finished``. All rows go in one file, so the step
+    is recorded whole or not at all."""
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = spark.createDataFrame([(replacement, step, load, at) for load in loads or [None]], REPLACEMENTS_SCHEMA)
+    journal = _replacements_table(table)
+    ensure_table(spark, journal, REPLACEMENTS_SCHEMA)
+    rows.coalesce(1).write.mode("append").format("parquet").saveAsTable(journal)
+
+
+def open_replacements(spark: SparkSession, table: str) -> list[Replacement]:
+    """Replacements that were planned and not finished. Until one is committed
+    its own load is hidden, and afterwards the loads that it replaces."""
+    journal = _replacements_table(table)
+    if not table_exists(spark, journal):
+        return []
+    spark.catalog.refreshTable(journal)
+    steps = spark.table(journal).groupBy("replacement").agg(F.collect_set("step").alias("steps"), F.collect_set("load_id").alias("loads"))
+    unfinished = steps.where(~F.array_contains("steps", "finished")).orderBy("replacement").collect()
+    return [Replacement(r["replacement"], r["loads"] if "committed" in r["steps"] else [r["replacement"]]) for r in unfinished]
+
+
+def _visible(spark: SparkSession, table: str) -> DataFrame:
+    """The table without the loads that a replacement hides."""
+    hidden = [load for replacement in open_replacements(spark, table) for load in replacement.hidden]
+    stored = spark.table(table)
+    return stored.where(~F.col(LOAD_COLUMN).isin(hidden)) if hidden else stored
+
+
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
     """The stored sale table in declared column order; a missing table is an
     error, not an empty result."""
-    return spark.table(table).select(S.SALE_COLUMNS)
+    return _visible(spark, table).select(S.SALE_COLUMNS)
 
 
 def partition_specs(spark: SparkSession, table: str) -> list[dict[str, str | None]]:
     """Partition specs of the table from catalog metadata only, e.g.
     {"year_month": "2025-3", "load_id": "append-..."}; None for the partition
-    of undated rows."""
+    of undated rows. Loads that a replacement hides are left out."""
+    hidden = {load for replacement in open_replacements(spark, table) for load in replacement.hidden}
+    return [spec for spec in _all_partition_specs(spark, table) if spec.get(LOAD_COLUMN) not in hidden]
+
+
+def _all_partition_specs(spark: SparkSession, table: str) -> list[dict[str, str | None]]:
     out = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         spec = {}
@@ -161,6 +205,22 @@ def partition_labels(spark: SparkSession, table: str) -> list[str | None]:
     return sorted(labels, key=lambda v: (v is None, v or ""))
 
 
+def _drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str | None]]) -> None:
+    value = lambda v: "null" if v is None else _sql_string(v)
+    for start in range(0, len(specs), DROP_BATCH):
+        parts = ", ".join(
+            "PARTITION (" + ", ".join(f"{k} = {value(v)}" for k, v in spec.items()) + ")"
+            for spec in specs[start : start + DROP_BATCH]
+        )
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
+
+
+def drop_loads(spark: SparkSession, table: str, loads: list[str]) -> None:
+    """Drop all partitions of the given loads; loads without any are no error."""
+    gone = set(loads)
+    _drop_partitions(spark, table, [spec for spec in _all_partition_specs(spark, table) if spec[LOAD_COLUMN] in gone])
+
+
 def retention_cutoff(as_of: dt.date, months: int = S.RETENTION_MONTHS) -> dt.date:
     """First day of the oldest month kept: as_of's month minus ``months``."""
     index = as_of.year * 12 + as_of.month - 1 - months
@@ -180,7 +240,7 @@ def expire_partitions(
     cutoff = retention_cutoff(as_of, months)
     start = label_month_start("year_month")
     report = (
-        spark.table(table)
+        _visible(spark, table)
         .groupBy("year_month")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
@@ -192,18 +252,15 @@ def expire_partitions(
     report = materialize(report, "retention-report")
     expired = {row["year_month"] for row in report.where(~F.col("kept")).select("year_month").collect()}
     doomed = [spec for spec in partition_specs(spark, table) if spec["year_month"] in expired]
-    for start in range(0, len(doomed), DROP_BATCH):
-        parts = ", ".join(
-            "PARTITION (" + ", ".join(f"{k} = {_sql_string(v)}" for k, v in spec.items()) + ")"
-            for spec in doomed[start : start + DROP_BATCH]
-        )
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
+    _drop_partitions(spark, table, doomed)
     return report
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table and its files; a missing table is not an error."""
+    """Drop a table with its files and the record of its replacements; a
+    missing table is not an error."""
     spark.sql(f"DROP TABLE IF EXISTS {table} PURGE")
+    spark.sql(f"DROP TABLE IF EXISTS {_replacements_table(table)} PURGE")
 
 
 def drop_database(spark: SparkSession, database: str) -> None:

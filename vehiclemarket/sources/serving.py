@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vehiclemarket import schemas as S
+from vehiclemarket.sources.catalog import replace_table
 
 
 class ServingStore(Protocol):
@@ -71,16 +72,41 @@ class CatalogServing:
         return self.spark.table(self._name(f"{summary}_new"))
 
     def promote(self, summary: str) -> None:
-        """Empty the serving table and copy staging into it."""
-        staging = self._name(f"{summary}_new")
-        if self.exists(summary):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self._name(summary)} SELECT * FROM {staging}")
-        else:
-            self.spark.table(staging).write.format("parquet").saveAsTable(self._name(summary))
+        """Copy staging and switch the serving table to the copy, in one step."""
+        replace_table(self.read_staging(summary), self._name(summary))
 
 
-class FolderServing:
-    """Serving tables at given Parquet paths; staging under ``staging_root``."""
+class _CopyingServing:
+    """Promotion by emptying the serving table and copying staging into it.
+
+    A copy that fails would leave the table without its published history. So
+    each promotion is recorded before it starts and when it is done, and
+    whoever finds one unfinished copies staging again, before it reads the
+    serving table or changes staging.
+    """
+
+    def promote(self, summary: str) -> None:
+        """Replace every row of the serving table by the staging rows."""
+        if not self._promoting(summary):
+            self._record(summary, "started")
+        self._copy(summary)
+        self._record(summary, "finished")
+
+    def _promoting(self, summary: str) -> bool:
+        steps = self._recorded(summary)
+        return steps is not None and steps.where("step = 'started'").count() > steps.where("step = 'finished'").count()
+
+    def _settle(self, summary: str) -> None:
+        if self._promoting(summary):
+            self.promote(summary)
+
+    def _step(self, summary: str, step: str) -> DataFrame:
+        return self.spark.createDataFrame([(summary, step)], "summary string, step string").coalesce(1)
+
+
+class FolderServing(_CopyingServing):
+    """Serving tables at given Parquet paths; staging and the record of
+    promotions under ``staging_root``, the same for every run that promotes."""
 
     def __init__(self, spark: SparkSession, serving_paths: dict[str, str], staging_root: str):
         self.spark = spark
@@ -90,10 +116,7 @@ class FolderServing:
     def _staging_path(self, summary: str) -> str:
         return f"{self.staging_root}/{summary}_new"
 
-    def read(self, summary: str) -> DataFrame | None:
-        path = self.serving_paths.get(summary)
-        if path is None:
-            return None
+    def _read_folder(self, path: str) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(path)
             df.schema  # resolves the path now
@@ -103,21 +126,33 @@ class FolderServing:
                 return None
             raise
 
+    def read(self, summary: str) -> DataFrame | None:
+        self._settle(summary)
+        path = self.serving_paths.get(summary)
+        return None if path is None else self._read_folder(path)
+
     def write_staging(self, summary: str, df: DataFrame) -> None:
+        self._settle(summary)
         df.write.mode("overwrite").parquet(self._staging_path(summary))
 
     def read_staging(self, summary: str) -> DataFrame:
         return self.spark.read.parquet(self._staging_path(summary))
 
-    def promote(self, summary: str) -> None:
+    def _copy(self, summary: str) -> None:
         self.read_staging(summary).write.mode("overwrite").parquet(self.serving_paths[summary])
 
+    def _record(self, summary: str, step: str) -> None:
+        self._step(summary, step).write.mode("append").parquet(f"{self.staging_root}/{summary}_promotions")
+
+    def _recorded(self, summary: str) -> DataFrame | None:
+        return self._read_folder(f"{self.staging_root}/{summary}_promotions")
+
 
 # SQL states that mean "no such table" in common databases.
 MISSING_TABLE_STATES = {"42S02", "42X05", "42P01", "42704"}
 
 
-class JdbcServing:
+class JdbcServing(_CopyingServing):
     def __init__(
         self,
         spark: SparkSession,
@@ -145,8 +180,12 @@ class JdbcServing:
         return w
 
     def read(self, summary: str) -> DataFrame | None:
+        self._settle(summary)
+        return self._read_table(summary)
+
+    def _read_table(self, table: str) -> DataFrame | None:
         try:
-            df = self._reader(summary).load()
+            df = self._reader(table).load()
             df.schema
             return df
         except Exception as e:  # the JDBC driver's error reaches us wrapped
@@ -155,15 +194,22 @@ class JdbcServing:
             raise
 
     def write_staging(self, summary: str, df: DataFrame) -> None:
+        self._settle(summary)
         self._writer(df, f"{summary}_new", "overwrite").save()
 
     def read_staging(self, summary: str) -> DataFrame:
         return self._reader(f"{summary}_new").load()
 
-    def promote(self, summary: str) -> None:
+    def _copy(self, summary: str) -> None:
         """TRUNCATE the serving table and insert staging, keeping its definition."""
         self._writer(self.read_staging(summary), summary, "overwrite", truncate="true").save()
 
+    def _record(self, summary: str, step: str) -> None:
+        self._writer(self._step(summary, step), f"{summary}_promotions", "append").save()
+
+    def _recorded(self, summary: str) -> DataFrame | None:
+        return self._read_table(f"{summary}_promotions")
+
 
 def _sql_state(error: Exception) -> str | None:
     """The SQL state of the database's own error behind ``error``, if any.
