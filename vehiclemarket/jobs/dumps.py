@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vehiclemarket.operators import enrich as E
 from vehiclemarket.operators import parse as PA
 from vehiclemarket.operators import quality as Q
+from vehiclemarket.plans import appraisal
 from vehiclemarket.settings import new_scratch_dir
 from vehiclemarket.sources import tables as T
 
@@ -104,3 +105,9 @@ def dump_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     and how many of those change its price."""
     parsed = PA.parse_sale_dumps(T.sale_dump_rows(spark, data_dir), keep_dump_time=True)
     return Q.dump_line_repeats(parsed)
+
+
+def appraise_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each newly imported vehicle is worth at its mileage, by the published price lines."""
+    published = [T.read_table(spark, data_dir, T.SERVED[name]) for name in ("summary_by_state", "summary_base")]
+    return appraisal.appraise_vehicles(import_rows(spark, data_dir), *published)

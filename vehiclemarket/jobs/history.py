@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vehiclemarket.operators import clean as C
 from vehiclemarket.operators import outliers as O
 from vehiclemarket.operators.groups import materialize, not_null_keys
+from vehiclemarket.plans import appraisal
 from vehiclemarket.plans import market as MK
 from vehiclemarket.plans import reports as R
 from vehiclemarket.plans import summaries as SM
@@ -300,3 +301,8 @@ def state_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects within the state."""
     rows = not_null_keys(C.clean_sales(sale_history(spark, data_dir)), ["ymmt_id", "state"])
     return R.outlier_share_by_state(materialize(rows.select("price", "miles", "ymmt_id", "state"), "clean-sales"))
+
+
+def outlier_method_backtest(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 4, 15)) -> DataFrame:
+    """How well each outlier method's summary at ``as_of`` predicts the prices of later sales."""
+    return appraisal.outlier_method_backtest(T.sale_history(spark, data_dir), as_of)

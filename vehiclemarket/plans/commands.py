@@ -7,6 +7,7 @@ de-duplication shuffle over the whole history runs once per command.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,12 @@ SUMMARY_NAMES = ("summary_base", "summary_by_state", "summary_over_time")
 
 
 def compute_summaries(
-    sales: DataFrame, method: str | None = "z_score", approximate: bool = False
+    sales: DataFrame, method: str | None = "z_score", approximate: bool = False, as_of: dt.date | None = None
 ) -> dict[str, DataFrame]:
-    """The three summaries for one method, from one cleaned copy of ``sales``."""
+    """The three summaries for one method, from one cleaned copy of ``sales``.
+    The trailing windows end at ``as_of``, or else at the latest stored date."""
     method = resolve_method(method)
-    anchor = anchor_date(sales)
+    anchor = as_of or anchor_date(sales)
     # The summaries read no VIN, zip or prefix; they are not written.
     clean = materialize(
         clean_sales(sales).select("date", "price", "miles", "ymmt_id", "state", "year_month"), "clean-sales"
