@@ -156,6 +156,39 @@ def test_licenses(spark, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_license_names_in_ordinary_sentences(spark):
+    labels = {
+        "She studied under MIT professors.": "",
+        "The site runs under Apache 2.4 on Linux.": "",
+        "It compiles under BSD and Linux.": "",
+        "We encrypt with OpenSSL, served by rail.": "",
+        "This code is under MIT.": "mit",
+        "Use is under the terms of the Apache 2.0 license.": "apache-2",
+        "Business Source License 1.1": "busl-1.1",
+        "Covered by the Server Side Public License, version 1.": "sspl-1",
+        "Licensed under the Elastic License 2.0": "elastic-2",
+        "Distributed under the OpenSSL license.": "openssl",
+        "The weights have a CreativeML Open RAIL-M license.": "openrail",
+    }
+    frame = spark.createDataFrame([*enumerate(labels)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame).collect()}
+    assert {text: got[i] for i, text in enumerate(labels)} == labels
+
+
+def test_counted_license_phrases_equal_plain_search(spark):
+    rng = random.Random(9)
+    parts = ["under", "the", "MIT", "license", "Apache", "License,", "version", "2", "cc-by-nc", "CC", "by", "nc", "é", "1x"]
+    texts = [rng.choice((" ", "\n- ")).join(rng.choices(parts, k=rng.randint(0, 400))) for _ in range(80)]
+    want = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate({c: c + 32 for c in range(65, 91)}))
+        places = [(k, label) for phrase, label in license_scan.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        want[i] = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+    got = license_scan.scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got} == want
+
+
 def test_license_texts_and_notices(spark):
     granted = "Permission is hereby granted, free of charge, to any person"
     fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"

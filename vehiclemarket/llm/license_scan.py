@@ -81,6 +81,11 @@ LICENSES = [
     ("cc-by-nc", "cc by nc|creative commons attribution non ?commercial", "cc|creative"),
     ("cc-by-nc-sa", "cc by nc sa|creative commons attribution non ?commercial share ?alike", "cc|creative"),
     ("cc-by-nc-nd", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative|ate)?s", "cc|creative"),
+    ("busl-1.1", "busl( 1 1)?|business source license( version| v)?( ?1 1)?", "busl|business"),
+    ("sspl-1", "sspl( v?1)?|server side public license( version| v)?( ?1)?", "sspl|server"),
+    ("elastic-2", "elv2|elastic license( version| v)?( ?2( 0)?)?", "elv2|elastic"),
+    ("openssl", "openssl", "openssl"),
+    ("openrail", "((bigscience|creativeml) )?(bloom )?open ?rail( ?[ms])?( license)?", "openrail|rail"),
     ("public-domain", "public domain", "domain"),
     ("all-rights-reserved", "all rights reserved", "reserved"),
     ("proprietary", "(proprietary|commercial) licen[cs]e", "proprietary|commercial"),
@@ -103,6 +108,7 @@ UNVERSIONED = [
 _MIT = "permission is hereby granted free of charge"
 _ISC = "permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted"
 _BSD = "redistributions? and use in source and binary forms"
+_ENDORSE = "endorse or promote products derived from this software"
 TEXTS = [
     ("mit", f"{_MIT}( to any person obtaining a copy( of this software( and associated documentation files)?)?)?", "permission"),
     ("bsl-1", f"{_MIT} to any person or organi[sz]ation obtaining a copy of the software and accompanying documentation", "permission"),
@@ -114,9 +120,12 @@ TEXTS = [
     ("zlib", "permission is granted to anyone to use this software for any purpose", "permission"),
     ("gfdl", "permission is granted to copy distribute and or modify this document", "permission"),
     ("bsd", f"{_BSD}( with or without modification)?( are permitted)?", "redistribution"),
-    ("bsd-2", f"{_BSD} .{{0,600}}?with the distribution this software is provided", "redistribution"),
-    ("bsd-3", f"{_BSD} .{{0,600}}?(neither the names? of|the names? of .{{1,200}}? (may|must) not be used to)", "redistribution"),
-    ("bsd-4", f"{_BSD} .{{0,600}}?all advertising materials mentioning .{{1,900}}?endorse or promote products", "redistribution"),
+    # Each number of clauses by the words that only it has: the second clause
+    # comes right before the disclaimer, the last one is on endorsement, and
+    # one on advertising comes before that.
+    ("bsd-2", "materials provided with the distribution this software is provided", "distribution"),
+    ("bsd-3", f"(may|must)( not)? be used to {_ENDORSE}", "endorse"),
+    ("bsd-4", f"all advertising materials mentioning .*?{_ENDORSE}", "endorse"),
     ("unlicense", "free and unencumbered software released into the public domain", "domain"),
     ("public-domain", "(released|placed|dedicated|put|donated|given) (in|into|to|in to) the public domain", "domain"),
     ("public-domain", "(is|are) (hereby |now )?(in|part of) the public domain", "domain"),
@@ -159,15 +168,20 @@ STATEMENTS = [
     ("(governed by|subject to|covered by|in accordance with|terms of|conditions of) (the )?({0})", 0.85),
     ("(see|read|copy of|under) (the )?({0}) licen[cs]e", 0.8),
     ("licen[cs]e (is )?(the )?({0})", 0.8),
-    ("under (the )?(terms of )?(the )?({0})", 0.75),
+    ("under (the )?terms of (the )?(an? )?({0})", 0.75),
+    ("(code|software|library|package|project|program|module|files?|sources?) (is|are|comes?|falls?) under (the )?({0})", 0.75),
     ("dual licen[cs]ed [^ ]+( [^ ]+){{0,6}} ({0})", 0.7),
     ("({0}) licen[cs]e", 0.6),
 ]
 # Names that state a license without any words around them.
 PLAIN = {
     *("agpl", "agpl-3", "lgpl", "lgpl-2", "lgpl-2.1", "lgpl-3", "gpl", "gpl-1", "gpl-2", "gpl-3", "gfdl", "gfdl-1.3", "mpl", "mpl-1.1", "mpl-2"),
+    *("busl-1.1", "sspl-1", "elastic-2", "openrail"),
     *("cc0", "cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd", "all-rights-reserved", "unlicense", "wtfpl"),
 }
+# Keywords of names that need the word license or have an end to their word, so
+# that they alone are no reason to read a text.
+WITH_LICENSE = {"cc", "isc", "mit", "general", "font", "zero", "business", "server", "elastic", "rail"}
 
 
 def rules() -> list[tuple[str, list[str], str, int, float]]:
@@ -257,7 +271,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     statements need, and cost one search.
     """
     text = F.coalesce("text", F.lit(""))
-    keywords = sorted({word for _, _, keyword in LICENSES + TEXTS for word in keyword.split("|")} - {"cc", "isc", "mit", "general", "font", "zero"})
+    keywords = sorted({word for _, _, keyword in LICENSES + TEXTS for word in keyword.split("|")} - WITH_LICENSE)
     # Tried only where a word begins, which saves most of the search.
     gate = rf"(?i)(?<![a-z0-9])(?:licen[cs]e|(?:cc|isc|mit)(?![a-z0-9])|0bsd|{'|'.join(keywords)})"
     worded = documents.select("doc_id", text.alias("text"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"))
