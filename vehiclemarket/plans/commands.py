@@ -20,20 +20,25 @@ from vehiclemarket.plans import publish as P
 from vehiclemarket.plans import summaries as SM
 from vehiclemarket.sources.serving import ServingStore
 
+# What the summaries read; VIN, zip and prefix are not written.
+SUMMARIZED_COLUMNS = ["date", "price", "miles", "ymmt_id", "state", "year_month"]
 SUMMARY_NAMES = ("summary_base", "summary_by_state", "summary_over_time")
 
 
 def compute_summaries(
-    sales: DataFrame, method: str | None = "z_score", approximate: bool = False, as_of: dt.date | None = None
+    sales: DataFrame,
+    method: str | None = "z_score",
+    approximate: bool = False,
+    as_of: dt.date | None = None,
+    clean: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The three summaries for one method, from one cleaned copy of ``sales``.
-    The trailing windows end at ``as_of``, or else at the latest stored date."""
+    """The three summaries for one method, from one cleaned copy of ``sales``:
+    ``clean``, if that is stored already. The trailing windows end at ``as_of``,
+    or else at the latest stored date."""
     method = resolve_method(method)
     anchor = as_of or anchor_date(sales)
-    # The summaries read no VIN, zip or prefix; they are not written.
-    clean = materialize(
-        clean_sales(sales).select("date", "price", "miles", "ymmt_id", "state", "year_month"), "clean-sales"
-    )
+    if clean is None:
+        clean = materialize(clean_sales(sales).select(SUMMARIZED_COLUMNS), "clean-sales")
     return {
         "summary_base": SM.summary_base(sales, method, anchor, approximate, clean=clean),
         "summary_by_state": SM.summary_by_state(sales, method, anchor, approximate, clean=clean),

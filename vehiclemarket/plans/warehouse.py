@@ -167,8 +167,8 @@ def open_replacements(spark: SparkSession, table: str) -> list[Replacement]:
     return [Replacement(r["replacement"], r["loads"] if "committed" in r["steps"] else [r["replacement"]]) for r in unfinished]
 
 
-def _visible(spark: SparkSession, table: str) -> DataFrame:
-    """The table without the loads that a replacement hides."""
+def visible_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The sale table with its load ids, without the loads that a replacement hides."""
     hidden = [load for replacement in open_replacements(spark, table) for load in replacement.hidden]
     stored = spark.table(table)
     return stored.where(~F.col(LOAD_COLUMN).isin(hidden)) if hidden else stored
@@ -177,7 +177,7 @@ def _visible(spark: SparkSession, table: str) -> DataFrame:
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
     """The stored sale table in declared column order; a missing table is an
     error, not an empty result."""
-    return _visible(spark, table).select(S.SALE_COLUMNS)
+    return visible_rows(spark, table).select(S.SALE_COLUMNS)
 
 
 def partition_specs(spark: SparkSession, table: str) -> list[dict[str, str | None]]:
@@ -205,7 +205,8 @@ def partition_labels(spark: SparkSession, table: str) -> list[str | None]:
     return sorted(labels, key=lambda v: (v is None, v or ""))
 
 
-def _drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str | None]]) -> None:
+def drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str | None]]) -> None:
+    """Drop the given partitions; missing ones are no error."""
     value = lambda v: "null" if v is None else _sql_string(v)
     for start in range(0, len(specs), DROP_BATCH):
         parts = ", ".join(
@@ -218,7 +219,7 @@ def _drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str
 def drop_loads(spark: SparkSession, table: str, loads: list[str]) -> None:
     """Drop all partitions of the given loads; loads without any are no error."""
     gone = set(loads)
-    _drop_partitions(spark, table, [spec for spec in _all_partition_specs(spark, table) if spec[LOAD_COLUMN] in gone])
+    drop_partitions(spark, table, [spec for spec in _all_partition_specs(spark, table) if spec[LOAD_COLUMN] in gone])
 
 
 def retention_cutoff(as_of: dt.date, months: int = S.RETENTION_MONTHS) -> dt.date:
@@ -240,7 +241,7 @@ def expire_partitions(
     cutoff = retention_cutoff(as_of, months)
     start = label_month_start("year_month")
     report = (
-        _visible(spark, table)
+        visible_rows(spark, table)
         .groupBy("year_month")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
@@ -252,7 +253,7 @@ def expire_partitions(
     report = materialize(report, "retention-report")
     expired = {row["year_month"] for row in report.where(~F.col("kept")).select("year_month").collect()}
     doomed = [spec for spec in partition_specs(spark, table) if spec["year_month"] in expired]
-    _drop_partitions(spark, table, doomed)
+    drop_partitions(spark, table, doomed)
     return report
 
 

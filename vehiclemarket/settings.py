@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Partitioned appends add partitions; they never replace other months.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streams keep a row of state for every sale ever: on disk, not in memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Added on a cluster reading large inputs: read and shuffle in partitions of
