@@ -9,6 +9,7 @@ import random
 import pytest
 
 from vehiclemarket import schemas as S
+from vehiclemarket.jobs import history
 from vehiclemarket.operators.quantiles import lower_medians
 from vehiclemarket.plans.appraisal import appraise_vehicles, outlier_method_backtest
 
@@ -79,3 +80,9 @@ def test_later_sales_are_predicted_and_never_learned_from(spark):
     for r in outlier_method_backtest(_sales(spark, known + later + absurd), as_of).collect():
         assert r.tested_sales == 5 and r.median_error == pytest.approx(0.5) and r.band_share == pytest.approx(2 / 5)
     assert {tuple(r)[1:] for r in outlier_method_backtest(_sales(spark, known), as_of).collect()} == {(0, None, None)}
+
+
+def test_backtest_of_the_stored_sales(spark, sf001):
+    rows = history.outlier_method_backtest(spark, sf001).collect()
+    assert [r.method for r in sorted(rows)] == sorted(S.METHODS) and len({r.tested_sales for r in rows}) == 1
+    assert all(r.tested_sales > 100 and 0 < r.median_error < 0.5 and 0.5 < r.band_share <= 1 for r in rows)

@@ -305,4 +305,4 @@ def state_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_method_backtest(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 4, 15)) -> DataFrame:
     """How well each outlier method's summary at ``as_of`` predicts the prices of later sales."""
-    return appraisal.outlier_method_backtest(T.sale_history(spark, data_dir), as_of)
+    return appraisal.outlier_method_backtest(sale_history(spark, data_dir), as_of)
