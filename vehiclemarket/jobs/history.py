@@ -19,7 +19,7 @@ from vehiclemarket.plans import appraisal
 from vehiclemarket.plans import market as MK
 from vehiclemarket.plans import reports as R
 from vehiclemarket.plans import summaries as SM
-from vehiclemarket.sources.tables import sale_history
+from vehiclemarket.sources.tables import sale_history, vehicle_types
 
 FIXED_ANCHOR = dt.date(2025, 5, 31)
 SCORE_COLUMNS = ["vin", "date", "ymmt_id", "price", "miles"]
@@ -306,3 +306,8 @@ def state_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_method_backtest(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 4, 15)) -> DataFrame:
     """How well each outlier method's summary at ``as_of`` predicts the prices of later sales."""
     return appraisal.outlier_method_backtest(sale_history(spark, data_dir), as_of)
+
+
+def depreciation_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its price each model keeps with every year of age, without price outliers."""
+    return MK.depreciation_by_age(reject_z_score(spark, data_dir), vehicle_types(spark, data_dir))

@@ -10,12 +10,16 @@ but not recorded is written again under the same id, which replaces it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vehiclemarket import schemas as S
 from vehiclemarket.operators.enrich import import_rows
 from vehiclemarket.operators.parse import malformed_sale_rows, parse_sale_dumps
+from vehiclemarket.operators.repair import recovered_sales, unusable_lines
 from vehiclemarket.plans import warehouse as W
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS
 from vehiclemarket.sources.catalog import ensure_table
@@ -104,6 +108,10 @@ def _next_load(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame, files
     return None if planned.isEmpty() else load_id
 
 
+def _parsed_sales(lines: DataFrame, catalog: DataFrame, zips: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    return import_rows(parse_sale_dumps(lines), catalog, zips, max_broadcast_rows)
+
+
 def import_dump_files_once(
     spark: SparkSession,
     wh: W.Warehouse,
@@ -114,6 +122,7 @@ def import_dump_files_once(
     database_location: str | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     stop_after_loads: int | None = None,
+    to_sales: Callable[[DataFrame, DataFrame, DataFrame, int], DataFrame] = _parsed_sales,
 ) -> int:
     """Import each dump file exactly once.
 
@@ -123,6 +132,7 @@ def import_dump_files_once(
     load waits while one of its files is missing from the input
     (:func:`waiting_dump_files`); the other files are imported meanwhile.
     ``stop_after_loads`` ends the run early, as an interrupted run would.
+    ``to_sales`` makes sales of lines, the stored catalog and the stored zip list.
     """
     W.create_database(spark, wh.database, database_location)
     catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
@@ -133,9 +143,33 @@ def import_dump_files_once(
             break
         files = spark.table(wh.table(wh.load_plan)).where(F.col("load_id") == load_id).select("dump_file")
         lines = dump_rows.join(files, "dump_file", "left_semi")
-        W.write_load(import_rows(parse_sale_dumps(lines), catalog, zips, max_broadcast_rows), wh.sales_table, load_id)
+        W.write_load(to_sales(lines, catalog, zips, max_broadcast_rows), wh.sales_table, load_id)
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         counts = lines.groupBy("dump_file").agg(F.count(F.lit(1)).alias("rows")).withColumn("loaded_at", F.lit(loaded_at))
         counts.write.mode("append").format("parquet").saveAsTable(wh.table(wh.load_log))
         done += 1
     return done
+
+
+def recover_dropped_sales(
+    spark: SparkSession,
+    wh: W.Warehouse,
+    dump_rows: DataFrame,
+    vehicle_types: DataFrame,
+    zip_states: DataFrame,
+    quarantine_path: str | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Repair the dump lines that the import dropped and store the sales that
+    become usable, each dump file's once, however often this runs.
+
+    Lines that can't be repaired are written to ``quarantine_path``, if given, in
+    place of what it held. Returns the recovered sales of all given files with
+    their source line.
+    """
+    repairs = replace(wh, load_log="repaired_dump_files", load_plan="planned_repairs")
+    import_dump_files_once(spark, repairs, dump_rows, vehicle_types, zip_states, max_broadcast_rows=max_broadcast_rows, to_sales=recovered_sales)
+    catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
+    if quarantine_path:
+        unusable_lines(dump_rows, catalog, max_broadcast_rows).write.mode("overwrite").parquet(quarantine_path)
+    return recovered_sales(dump_rows, catalog, zips, max_broadcast_rows).select("dump_file", "line_no", *S.SALE_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vehiclemarket.functions.aggregates import regression_line
 from vehiclemarket.functions.columns import label_month_start, month_label
-from vehiclemarket.operators.groups import materialize
+from vehiclemarket.operators.groups import broadcast_if_small, lower_median_from_histogram, materialize
 
 
 def monthly_price_trend(over_time: DataFrame) -> DataFrame:
@@ -154,3 +154,33 @@ def odometer_rollbacks(sales: DataFrame) -> DataFrame:
         .where("miles < earlier_miles")
         .select("vin", "date", "ymmt_id", "miles", "earlier_miles")
     )
+
+
+def depreciation_by_age(sales: DataFrame, vehicle_types: DataFrame) -> DataFrame:
+    """How much of its price each model keeps with age: per make, model and age
+    in years, the sales, their lower median price, and that price as a
+    percentage of the one at the model's lowest age.
+
+    The catalog gives a type's make, model and year; entries that lack one, or
+    whose year isn't four digits, don't count, nor do capitals and surrounding
+    spaces in names. A type listed for several models counts for each. Cars sold
+    before their model year have age 0. Prices are whole dollars, so a group's
+    median is ranked over its different prices, not over its sales.
+    """
+    named = lambda name: F.translate(F.trim(name), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias(name)
+    models = (
+        vehicle_types.where(F.col("year").rlike(r"^[0-9]{4}\z"))
+        .select(F.trim("ymmt_id").alias("ymmt_id"), named("make"), named("model"), F.col("year").cast("int").alias("built"))
+        .dropna()
+        .distinct()
+    )
+    # Counted by type first, so that the catalog meets counts instead of sales.
+    prices = sales.where("date is not null").groupBy("ymmt_id", F.year("date").alias("sold"), "price").agg(F.count("*").alias("n"))
+    group = ["make", "model", "age"]
+    aged = prices.join(broadcast_if_small(models), "ymmt_id").withColumn("age", F.greatest(F.col("sold") - F.col("built"), F.lit(0)))
+    counted = aged.groupBy(*group, "price").agg(F.sum("n").alias("n_price"))
+    medians = lower_median_from_histogram(counted, group, "price", "n_price", "median_price")
+    newest = F.first("median_price").over(Window.partitionBy("make", "model").orderBy("age"))
+    return medians.select(
+        *group, F.col("n").alias("sales"), F.col("median_price").cast("bigint"), (100 * F.col("median_price") / newest).alias("value_kept")
+    )
