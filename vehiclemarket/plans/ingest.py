@@ -72,9 +72,15 @@ def import_sales(
     return W.read_load(spark, wh.sales_table, load_id)
 
 
+def withdrawn_files(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
+    """Dump files that no import may bring (back): ``dump_file``."""
+    return ensure_table(spark, wh.table(wh.withdrawn_files), "dump_file string")
+
+
 def _plan_and_log(spark: SparkSession, wh: W.Warehouse) -> tuple[DataFrame, DataFrame]:
     log = ensure_table(spark, wh.table(wh.load_log), LOAD_LOG_SCHEMA)
-    return ensure_table(spark, wh.table(wh.load_plan), LOAD_PLAN_SCHEMA), log
+    plan = ensure_table(spark, wh.table(wh.load_plan), LOAD_PLAN_SCHEMA)
+    return plan.join(withdrawn_files(spark, wh), "dump_file", "left_anti"), log
 
 
 def waiting_dump_files(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def _next_load(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame, files
     unfinished = plan.join(log, "dump_file", "left_anti").join(waiting, "load_id", "left_anti").agg(F.min("load_id")).first()[0]
     if unfinished:
         return unfinished
-    taken = log.select("dump_file").unionByName(plan.select("dump_file"))
+    taken = log.select("dump_file").unionByName(plan.select("dump_file")).unionByName(withdrawn_files(spark, wh))
     pending = dump_rows.groupBy("dump_file").agg(F.min("dump_time").alias("landed")).join(taken, "dump_file", "left_anti")
     if files_per_load is not None:
         pending = pending.orderBy("landed", "dump_file").limit(files_per_load)
@@ -108,7 +114,8 @@ def _next_load(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame, files
     return None if planned.isEmpty() else load_id
 
 
-def _parsed_sales(lines: DataFrame, catalog: DataFrame, zips: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def parsed_sales(lines: DataFrame, catalog: DataFrame, zips: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The sales that an import stores for dump lines."""
     return import_rows(parse_sale_dumps(lines), catalog, zips, max_broadcast_rows)
 
 
@@ -122,7 +129,7 @@ def import_dump_files_once(
     database_location: str | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     stop_after_loads: int | None = None,
-    to_sales: Callable[[DataFrame, DataFrame, DataFrame, int], DataFrame] = _parsed_sales,
+    to_sales: Callable[[DataFrame, DataFrame, DataFrame, int], DataFrame] = parsed_sales,
 ) -> int:
     """Import each dump file exactly once.
 
@@ -141,7 +148,7 @@ def import_dump_files_once(
         load_id = _next_load(spark, wh, dump_rows, files_per_load)
         if load_id is None:
             break
-        files = spark.table(wh.table(wh.load_plan)).where(F.col("load_id") == load_id).select("dump_file")
+        files = _plan_and_log(spark, wh)[0].where(F.col("load_id") == load_id).select("dump_file")
         lines = dump_rows.join(files, "dump_file", "left_semi")
         W.write_load(to_sales(lines, catalog, zips, max_broadcast_rows), wh.sales_table, load_id)
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -151,6 +158,11 @@ def import_dump_files_once(
     return done
 
 
+def repairs_of(wh: W.Warehouse) -> W.Warehouse:
+    """The warehouse with the log and the plan of repaired instead of imported files."""
+    return replace(wh, load_log="repaired_dump_files", load_plan="planned_repairs")
+
+
 def recover_dropped_sales(
     spark: SparkSession,
     wh: W.Warehouse,
@@ -167,8 +179,7 @@ def recover_dropped_sales(
     place of what it held. Returns the recovered sales of all given files with
     their source line.
     """
-    repairs = replace(wh, load_log="repaired_dump_files", load_plan="planned_repairs")
-    import_dump_files_once(spark, repairs, dump_rows, vehicle_types, zip_states, max_broadcast_rows=max_broadcast_rows, to_sales=recovered_sales)
+    import_dump_files_once(spark, repairs_of(wh), dump_rows, vehicle_types, zip_states, max_broadcast_rows=max_broadcast_rows, to_sales=recovered_sales)
     catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
     if quarantine_path:
         unusable_lines(dump_rows, catalog, max_broadcast_rows).write.mode("overwrite").parquet(quarantine_path)

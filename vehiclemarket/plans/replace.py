@@ -35,22 +35,36 @@ def settle(spark: SparkSession, table: str) -> None:
         W.record_replacement(spark, table, replacement.load_id, "finished")
 
 
-def replace_sales(spark: SparkSession, table: str, rewrite: Callable[[DataFrame], DataFrame], kind: str) -> None:
-    """Store ``rewrite(stored sales)`` in place of the stored sales."""
-    settle(spark, table)
-    replaced = sorted({spec[W.LOAD_COLUMN] for spec in W.partition_specs(spark, table)})
-    new = W.new_load_id(kind)
-    W.record_replacement(spark, table, new, "planned", replaced)
-    old = spark.table(table).where(F.col(W.LOAD_COLUMN).isin(replaced)).select(S.SALE_COLUMNS)
+def replace_loads(spark: SparkSession, table: str, loads: list[str], rewrite: Callable[[DataFrame], DataFrame], new: str) -> None:
+    """Store ``rewrite(sales of the loads)`` as the load ``new`` in place of them."""
+    W.record_replacement(spark, table, new, "planned", loads)
+    old = spark.table(table).where(F.col(W.LOAD_COLUMN).isin(loads)).select(S.SALE_COLUMNS)
     W.write_load(rewrite(old), table, new)
     W.record_replacement(spark, table, new, "committed")
     settle(spark, table)
 
 
-def _month_counts(spark: SparkSession, table: str, name: str) -> DataFrame:
+def replace_sales(spark: SparkSession, table: str, rewrite: Callable[[DataFrame], DataFrame], kind: str) -> None:
+    """Store ``rewrite(stored sales)`` in place of the stored sales."""
+    settle(spark, table)
+    loads = sorted({spec[W.LOAD_COLUMN] for spec in W.partition_specs(spark, table)})
+    replace_loads(spark, table, loads, rewrite, W.new_load_id(kind))
+
+
+def month_counts(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Stored rows for each month label, in the column ``name``."""
     return materialize(W.read_sales(spark, table).groupBy("year_month").agg(F.count("*").alias(name)), "month-counts")
 
 
+def month_changes(spark: SparkSession, table: str, before: DataFrame) -> DataFrame:
+    """``before`` (``year_month``, ``rows_before``) with ``rows_after``, the rows
+    stored now."""
+    after = month_counts(spark, table, "rows_after").withColumnRenamed("year_month", "label")
+    return before.join(after, F.col("year_month").eqNullSafe(F.col("label")), "left").select(
+        "year_month", "rows_before", F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")
+    )
+
+
 def compact_sales(spark: SparkSession, table: str) -> DataFrame:
     """Keep one row per sale, as every summary does before it counts, and merge
     each month's small files into few.
@@ -61,14 +75,11 @@ def compact_sales(spark: SparkSession, table: str) -> DataFrame:
     ``rows_before`` and ``rows_after`` for each month label stored before.
     """
     settle(spark, table)
-    before = _month_counts(spark, table, "rows_before")
+    before = month_counts(spark, table, "rows_before")
     loads = {spec[W.LOAD_COLUMN] for spec in W.partition_specs(spark, table)}
     if len(loads) > 1 or not all(load.startswith(f"{COMPACT}-") for load in loads):
         replace_sales(spark, table, dedupe_sales, COMPACT)
-    after = _month_counts(spark, table, "rows_after").withColumnRenamed("year_month", "label")
-    return before.join(after, F.col("year_month").eqNullSafe(F.col("label")), "left").select(
-        "year_month", "rows_before", F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")
-    )
+    return month_changes(spark, table, before)
 
 
 def retag_sales(

@@ -48,6 +48,7 @@ class Warehouse:
     zip_states: str = "zipcodes"
     load_log: str = "loaded_dump_files"
     load_plan: str = "planned_dump_files"
+    withdrawn_files: str = "withdrawn_dump_files"
 
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -167,6 +168,18 @@ def open_replacements(spark: SparkSession, table: str) -> list[Replacement]:
     return [Replacement(r["replacement"], r["loads"] if "committed" in r["steps"] else [r["replacement"]]) for r in unfinished]
 
 
+def successors(spark: SparkSession, table: str) -> dict[str, str]:
+    """For each load that a committed replacement took away, the load in its place."""
+    journal = _replacements_table(table)
+    if not table_exists(spark, journal):
+        return {}
+    spark.catalog.refreshTable(journal)
+    steps = spark.table(journal)
+    committed = steps.where("step = 'committed'").select("replacement")
+    replaced = steps.where("step = 'planned' and load_id is not null").join(committed, "replacement", "left_semi")
+    return {row["load_id"]: row["replacement"] for row in replaced.collect()}
+
+
 def visible_rows(spark: SparkSession, table: str) -> DataFrame:
     """The sale table with its load ids, without the loads that a replacement hides."""
     hidden = [load for replacement in open_replacements(spark, table) for load in replacement.hidden]
