@@ -8,9 +8,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from vehiclemarket import schemas as S
 from vehiclemarket.plans import ingest as I
 from vehiclemarket.plans import warehouse as W
-from vehiclemarket.plans.refresh import refresh_served_prices
+from vehiclemarket.plans.refresh import publish_late_sales, refresh_served_prices
 from vehiclemarket.sources import tables as T
 from vehiclemarket.sources.catalog import replace_table
 from vehiclemarket.sources.serving import CatalogServing
@@ -87,3 +88,38 @@ def test_a_vanished_file_holds_up_no_other(spark, sf0001, new_warehouse, monkeyp
     once = new_warehouse()
     I.import_dump_files_once(spark, once, everything, types, zips)
     assert sorted(W.read_sales(spark, wh.sales_table).collect(), key=repr) == sorted(W.read_sales(spark, once.sales_table).collect(), key=repr)
+
+
+@pytest.mark.parametrize("steps", [None, 1, 2, 3])
+def test_late_sales_are_added_to_expired_months_once(spark, new_warehouse, steps):
+    """Lines, catalog and published totals are made up for the test."""
+    wh = new_warehouse()
+    store = CatalogServing(spark, wh.database)
+    served = [("a", "2025-3", 10, 1000, 1), ("a", "2025-4", None, None, 2), ("a", "2025-12", 10, 1000, 3), ("b", "2025-3", 5, 500, 4)]
+    replace_table(spark.createDataFrame(served, "ymmt_id string, year_month string, total_records long, price_total long, id long"), wh.table("summary_over_time"))
+    days = ["2025-03-01", "2025-03-02", "2025-04-01", "2025-04-02", "2025-02-01", "2025-02-02", "2025-12-01", "2025-12-02", "2025-03-03"]
+    line = lambda n, day, file: (file, n, dt.datetime(2026, 1, 1), f"1ABCDEFGXHJ{n:06}", day, "100", "1000", None)
+    first = spark.createDataFrame([line(n, day, "a.csv") for n, day in enumerate(days)], S.DUMP_ROWS)
+    types = spark.createDataFrame([("1ABCDEFGHJ", "2020", "m", "o", "t", "a")], S.VEHICLE_TYPES)
+    zips = spark.createDataFrame([("00501", "NY")], S.ZIP_STATES)
+
+    def totals():
+        return {(r.ymmt_id, r.year_month): (r.total_records, r.price_total) for r in store.read("summary_over_time").collect()}
+
+    want = {
+        ("a", "2025-2"): (2, 200),
+        ("a", "2025-3"): (13, 1300),
+        ("a", "2025-4"): (2, 200),
+        ("a", "2025-12"): (2, 200),
+        ("b", "2025-3"): (5, 500),
+    }
+    if steps:  # a cycle that stops is finished before one for another day begins
+        publish_late_sales(spark, wh, store, first, types, zips, AS_OF, stop_after_steps=steps)
+        publish_late_sales(spark, wh, store, first, types, zips, AS_OF + dt.timedelta(days=1))
+    for _ in range(2):
+        publish_late_sales(spark, wh, store, first, types, zips, AS_OF)
+        assert totals() == want
+    assert {r.year_month for r in W.read_sales(spark, wh.sales_table).collect()} == {"2025-12"}
+    later = spark.createDataFrame([line(n, f"2025-03-1{n}", "b.csv") for n in (1, 2)], S.DUMP_ROWS)
+    publish_late_sales(spark, wh, store, first.union(later), types, zips, AS_OF)
+    assert totals() == want | {("a", "2025-3"): (15, 1500)}

@@ -10,7 +10,9 @@ promoted is forgotten by the next run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclemarket import schemas as S
@@ -29,9 +31,14 @@ def read_published(spark: SparkSession, store: ServingStore, summary: str) -> Da
     return empty_summary(spark, summary) if df is None else narrow(df, summary)
 
 
-def merge_summary(old: DataFrame, new: DataFrame, summary: str) -> DataFrame:
+def newest(new: Column, old: Column) -> Column:
+    """The new value, or the published one if there is no new value."""
+    return F.coalesce(new, old)
+
+
+def merge_summary(old: DataFrame, new: DataFrame, summary: str, combine: Callable[[Column, Column], Column] = newest) -> DataFrame:
     """One row per key of old or new (an old key held twice merges twice);
-    every other column is coalesce(new, old)."""
+    every other column is ``combine(new, old)``."""
     schema, keys = S.SUMMARIES[summary]
     values = [f.name for f in schema.fields if f.name not in keys]
     o = old.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
@@ -39,7 +46,7 @@ def merge_summary(old: DataFrame, new: DataFrame, summary: str) -> DataFrame:
     merged = o.join(n, keys, "full")
     return merged.select(
         *keys,
-        *[F.coalesce(F.col(f"_new_{c}"), F.col(f"_old_{c}")).alias(c) for c in values],
+        *[combine(F.col(f"_new_{c}"), F.col(f"_old_{c}")).alias(c) for c in values],
     ).select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -48,11 +55,13 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("id", F.monotonically_increasing_id())
 
 
-def publish_summary(spark: SparkSession, store: ServingStore, summary: str, new: DataFrame) -> DataFrame:
+def publish_summary(
+    spark: SparkSession, store: ServingStore, summary: str, new: DataFrame, combine: Callable[[Column, Column], Column] = newest
+) -> DataFrame:
     """Merge ``new`` over the published summary and replace staging with it.
     The serving table is left unchanged. Returns staging as written."""
     old = read_published(spark, store, summary)
-    staged = with_row_ids(merge_summary(old, narrow(new, summary), summary))
+    staged = with_row_ids(merge_summary(old, narrow(new, summary), summary, combine))
     store.write_staging(summary, staged)
     return store.read_staging(summary)
 
