@@ -168,6 +168,11 @@ def open_replacements(spark: SparkSession, table: str) -> list[Replacement]:
     return [Replacement(r["replacement"], r["loads"] if "committed" in r["steps"] else [r["replacement"]]) for r in unfinished]
 
 
+def committed_replacements(spark: SparkSession, table: str) -> DataFrame:
+    """The ids of committed replacements: ``replacement``."""
+    return ensure_table(spark, _replacements_table(table), REPLACEMENTS_SCHEMA).where("step = 'committed'").select("replacement")
+
+
 def successors(spark: SparkSession, table: str) -> dict[str, str]:
     """For each load that a committed replacement took away, the load in its place."""
     journal = _replacements_table(table)
