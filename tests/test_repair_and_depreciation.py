@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from vehiclemarket import schemas as S
-from vehiclemarket.operators.repair import repair_lines
+from vehiclemarket.operators.repair import recovered_sales, repair_lines
 from vehiclemarket.plans import ingest as I
 from vehiclemarket.plans import warehouse as W
 from vehiclemarket.plans.market import depreciation_by_age
@@ -77,6 +77,17 @@ def test_dropped_lines_are_repaired_and_stored_once(spark):
     W.drop_database(spark, wh.database)
 
 
+def test_only_dropped_lines_are_repaired(spark):
+    """The repair is done once, on written lines, and isn't moved before the
+    import's own filter, where it would run for every line."""
+    dump = lines(spark, [(VIN, "2025-05-02", "9000", "1000", "501"), (VIN, "2025/5/3", "$9,100", "1.5k", "501")])
+    types = spark.createDataFrame([("1ABCDEFGHJ", "2020", "m", "o", "t", "a")], S.VEHICLE_TYPES)
+    found = recovered_sales(dump, types, spark.createDataFrame([("00501", "NY")], S.ZIP_STATES))
+    assert [r.line_no for r in found.collect()] == [2]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan and "regexp_extract(" not in plan
+
+
 def test_prices_by_age_are_compared_with_the_newest(spark):
     sold = [("a", 2021, 100), ("a", 2021, 300), ("a", 2021, 200), ("a", 2021, 400), ("b", 2019, 500), ("a", 2023, 150), ("a", None, 1), (None, 2021, 1), ("c", 2021, 1)]
     sales = spark.createDataFrame([(t, year and dt.date(year, 12, 31), price) for t, year, price in sold], "ymmt_id string, date date, price long")

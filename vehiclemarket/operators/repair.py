@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vehiclemarket.functions.columns import parse_integer_text, vin_prefix
 from vehiclemarket.operators.enrich import enrich_sales
-from vehiclemarket.operators.groups import broadcast_if_small
+from vehiclemarket.operators.groups import broadcast_if_small, materialize
 from vehiclemarket.operators.parse import FIELD_TYPES, parse_sale_dumps, with_parsed_fields
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS
 
@@ -64,17 +64,33 @@ def dropped_lines(dump_rows: DataFrame, vehicle_types: DataFrame, max_broadcast_
     )
 
 
+def repaired_lines(dump_rows: DataFrame, vehicle_types: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The dropped lines after their repair, each with the line as delivered in
+    the column ``line``.
+
+    They are written once. Otherwise the optimizer would test the repaired
+    fields before the import's own filter, and so repair every line of the dumps.
+    """
+    dropped = dropped_lines(dump_rows, vehicle_types, max_broadcast_rows)
+    return materialize(repair_lines(dropped.withColumn("line", F.struct(dropped.columns))), "repaired-lines")
+
+
+def usable_sales(
+    repaired: DataFrame, vehicle_types: DataFrame, zip_states: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Enriched sales, with their source line, of the :func:`repaired_lines`
+    that fit now."""
+    return enrich_sales(parse_sale_dumps(repaired), vehicle_types, zip_states, max_broadcast_rows)
+
+
 def recovered_sales(
     dump_rows: DataFrame, vehicle_types: DataFrame, zip_states: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Enriched sales, with their source line, of the dropped lines that a
     repair makes usable."""
-    repaired = repair_lines(dropped_lines(dump_rows, vehicle_types, max_broadcast_rows))
-    return enrich_sales(parse_sale_dumps(repaired), vehicle_types, zip_states, max_broadcast_rows)
+    return usable_sales(repaired_lines(dump_rows, vehicle_types, max_broadcast_rows), vehicle_types, zip_states, max_broadcast_rows)
 
 
-def unusable_lines(dump_rows: DataFrame, vehicle_types: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Dropped lines, as delivered, that no repair makes usable."""
-    dropped = dropped_lines(dump_rows, vehicle_types, max_broadcast_rows)
-    kept = dropped.select(F.struct(dropped.columns).alias("line"), *dropped.columns)
-    return dropped_lines(repair_lines(kept), vehicle_types, max_broadcast_rows).select("line.*")
+def unusable_lines(repaired: DataFrame, vehicle_types: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Those of the :func:`repaired_lines`, as delivered, that still don't fit."""
+    return dropped_lines(repaired, vehicle_types, max_broadcast_rows).select("line.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vehiclemarket import schemas as S
 from vehiclemarket.operators.enrich import import_rows
 from vehiclemarket.operators.parse import malformed_sale_rows, parse_sale_dumps
-from vehiclemarket.operators.repair import recovered_sales, unusable_lines
+from vehiclemarket.operators.repair import repaired_lines, unusable_lines, usable_sales
 from vehiclemarket.plans import warehouse as W
 from vehiclemarket.settings import DEFAULT_BROADCAST_ROWS
 from vehiclemarket.sources.catalog import ensure_table
@@ -179,8 +179,15 @@ def recover_dropped_sales(
     place of what it held. Returns the recovered sales of all given files with
     their source line.
     """
-    import_dump_files_once(spark, repairs_of(wh), dump_rows, vehicle_types, zip_states, max_broadcast_rows=max_broadcast_rows, to_sales=recovered_sales)
+    W.create_database(spark, wh.database)
     catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
+    repaired = repaired_lines(dump_rows, catalog, max_broadcast_rows)
+
+    def of_files(lines: DataFrame, catalog: DataFrame, zips: DataFrame, max_broadcast_rows: int) -> DataFrame:
+        files = lines.select("dump_file").distinct()
+        return usable_sales(repaired.join(files, "dump_file", "left_semi"), catalog, zips, max_broadcast_rows)
+
+    import_dump_files_once(spark, repairs_of(wh), dump_rows, vehicle_types, zip_states, max_broadcast_rows=max_broadcast_rows, to_sales=of_files)
     if quarantine_path:
-        unusable_lines(dump_rows, catalog, max_broadcast_rows).write.mode("overwrite").parquet(quarantine_path)
-    return recovered_sales(dump_rows, catalog, zips, max_broadcast_rows).select("dump_file", "line_no", *S.SALE_COLUMNS)
+        unusable_lines(repaired, catalog, max_broadcast_rows).write.mode("overwrite").parquet(quarantine_path)
+    return usable_sales(repaired, catalog, zips, max_broadcast_rows).select("dump_file", "line_no", *S.SALE_COLUMNS)
