@@ -82,3 +82,23 @@ def test_a_sale_displaced_by_an_invalid_copy_leaves_the_totals(spark, tmp_path):
     sale = "1AAAA1119KA000001,2019-01-05,20000,30000,01234"
     dearer = "1AAAA1119KA000001,2019-01-05,21000,,01234"
     assert _totals_of(spark, tmp_path, [sale], [dearer]) == [[(1, 20000)], []]
+
+
+def _many_small_dumps(tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(101):
+        (landing / f"dump_{i}.csv").write_text(f"vin,date,price,miles,zip\n1AAAA1119KA{i:06},2019-01-05,20000,10000,01234\n")
+    return str(landing)
+
+
+def test_many_small_dumps_are_imported_as_one_load(spark, tmp_path):
+    catalog, zips = spark.createDataFrame(CATALOG, S.VEHICLE_TYPES), spark.createDataFrame(ZIPS, S.ZIP_STATES)
+    wh = W.Warehouse(f"stream_{uuid.uuid4().hex[:8]}")
+    W.create_database(spark, wh.database)
+    STREAM.start_sale_import(
+        spark, _many_small_dumps(tmp_path), wh, catalog, zips, str(tmp_path / "ck"), source_format="csv"
+    ).awaitTermination()
+    assert W.read_sales(spark, wh.sales_table).count() == 101
+    assert len(W.partition_specs(spark, wh.sales_table)) == 1
+    W.drop_database(spark, wh.database)

@@ -27,22 +27,26 @@ from vehiclemarket.operators.parse import parse_sale_dumps
 from vehiclemarket.plans import warehouse as W
 
 # Each micro-batch of the import adds a partition to every month that it has
-# sales of, so batches are large; what has landed is still taken at once.
-FILES_PER_BATCH = 100
+# sales of, and one of the totals sums up anew most months, so batches are large:
+# they are measured in bytes, as dump files are small and many. What has landed
+# is still taken at once.
+BATCH_BYTES = 512 * 1024**2
 
 
 def dump_stream(
-    spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH, source_format: str = "parquet"
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, source_format: str = "parquet"
 ) -> DataFrame:
     """Raw dump lines (the ``DUMP_ROWS`` schema) from files landing in
-    ``landing_dir``, oldest first, ``files_per_batch`` files per micro-batch.
+    ``landing_dir``, oldest first, ``files_per_batch`` files per micro-batch, or
+    else as many as hold ``BATCH_BYTES``.
 
     ``source_format`` "parquet" reads files of raw lines as stored; "csv"
     reads dealer CSV dumps with a header, where the file's path and
     modification time stand for ``dump_file`` and ``dump_time`` and
     ``line_no`` is null, as in ``sources.csv.read_sale_dumps``.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option(*limit).option("latestFirst", False)
     if source_format == "parquet":
         return reader.schema(S.DUMP_ROWS).parquet(landing_dir)
     if source_format != "csv":
@@ -77,7 +81,7 @@ def start_sale_import(
     vehicle_types: DataFrame,
     zip_states: DataFrame,
     checkpoint_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     trigger_once: bool = True,
     source_format: str = "parquet",
 ) -> StreamingQuery:
@@ -140,7 +144,7 @@ def start_monthly_totals(
     zip_states: DataFrame,
     totals_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     trigger_once: bool = True,
     source_format: str = "parquet",
 ) -> StreamingQuery:
