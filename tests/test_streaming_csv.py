@@ -102,3 +102,13 @@ def test_many_small_dumps_are_imported_as_one_load(spark, tmp_path):
     assert W.read_sales(spark, wh.sales_table).count() == 101
     assert len(W.partition_specs(spark, wh.sales_table)) == 1
     W.drop_database(spark, wh.database)
+
+
+def test_each_month_of_a_batch_gets_few_files(spark, tmp_path):
+    catalog, zips = spark.createDataFrame(CATALOG, S.VEHICLE_TYPES), spark.createDataFrame(ZIPS, S.ZIP_STATES)
+    totals = tmp_path / "totals"
+    STREAM.start_monthly_totals(
+        spark, _many_small_dumps(tmp_path), catalog, zips, str(totals), str(tmp_path / "ck"), source_format="csv"
+    ).awaitTermination()
+    assert [(r.total_records, r.price_total) for r in STREAM.latest_totals(spark, str(totals)).collect()] == [(101, 2_020_000)]
+    assert len(list((totals / "copies").rglob("*.parquet"))) <= STREAM.FILES_PER_MONTH

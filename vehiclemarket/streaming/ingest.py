@@ -108,6 +108,9 @@ def start_sale_import(
 # -- running monthly totals ------------------------------------------------------------
 
 COPIES = "vin string, date date, price long, miles long, zip int, ymmt_id string, state string, batch_id long, year_month string"
+# Files that a batch's copies of a month are spread over; without the limit every
+# task of the state store writes a file for every month.
+FILES_PER_MONTH = 4
 TOTALS = "ymmt_id string, total_records long, price_total long, year_month string"
 
 
@@ -161,7 +164,8 @@ def start_monthly_totals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("vin", "date", "kept.*", F.lit(batch_id).cast("long").alias("batch_id"), month_label("date").alias("year_month"))
-        _replace_partitions(changed, f"{totals_dir}/copies", "year_month", "batch_id")
+        spread = changed.repartition("year_month", F.pmod(F.hash("vin"), F.lit(FILES_PER_MONTH)))
+        _replace_partitions(spread, f"{totals_dir}/copies", "year_month", "batch_id")
         copies = spark.read.schema(COPIES).parquet(f"{totals_dir}/copies")
         months = [row["year_month"] for row in copies.where(F.col("batch_id") == batch_id).select("year_month").distinct().collect()]
         if months:
