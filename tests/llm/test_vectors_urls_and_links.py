@@ -7,6 +7,7 @@ import datetime as dt
 
 import numpy as np
 
+from vehiclemarket.llm import embedding_dedup
 from vehiclemarket.llm.components import connected_components
 from vehiclemarket.llm.embedding_dedup import near_duplicate_vectors
 from vehiclemarket.llm.url_lists import filter_captures
@@ -58,3 +59,11 @@ def test_captures_meet_the_entries_of_their_day(spark):
     frame = spark.createDataFrame(captures, "page_id long, url string, fetched_at date")
     got = {r.page_id: (r.lists, r.blocked) for r in filter_captures(frame, spark.createDataFrame(changes, columns)).collect()}
     assert got == {i: ("", False) for i in (1, 4, 5, 6, 7, 8)} | {2: ("spam", True), 3: ("licensed,spam", False)}
+
+
+def test_blocks_of_vectors_are_not_shuffled_for_each_block_they_meet(spark):
+    rows = [(n, 1, [1.0, float(n)], (1.0 + n * n) ** 0.5) for n in range(4)]
+    distinct = spark.createDataFrame(rows, "id long, copies long, embedding array<float>, length double")
+    found = embedding_dedup._linked(distinct, 2, len(rows), 0.9)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.a, r.links) for r in found.collect()) == [(1, 1), (2, 2), (3, 1)]
