@@ -73,3 +73,32 @@ def test_a_stopped_correction_is_done_once(spark, stored, monkeypatch, step):
             import_corrections(spark, wh, dump(spark, *FILES), *lookups)
     import_corrections(spark, wh, dump(spark, *FILES), *lookups)
     assert sales(spark, wh) == WANT
+
+
+def test_large_corrections_are_joined_with_a_shuffle(spark, stored):
+    wh, *lookups = stored
+    for name in "cab":
+        import_corrections(spark, wh, dump(spark, f"{name}.csv"), *lookups, max_broadcast_rows=0)
+    assert sales(spark, wh) == WANT
+
+
+def test_stored_sales_stay_in_place_if_few_are_replaced(spark, stored, monkeypatch, capsys):
+    wh, *lookups = stored
+    monkeypatch.setitem(FILES, "d.csv", (3, [(v, "2025-05-02", "10") for v in range(2, 9)]))
+    real = W.write_load
+
+    def explained(rows, *args):
+        rows.explain()
+        real(rows, *args)
+
+    monkeypatch.setattr(W, "write_load", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        import_corrections(spark, wh, dump(spark, "d.csv"), *lookups, max_broadcast_rows=3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1  # of the added sales, by month
+    assert sales(spark, wh) == Counter({(1, MAY, 500): 2, (2, None, 600): 1} | {(v, MAY, 10): 2 for v in range(2, 9)})

@@ -35,11 +35,12 @@ def settle(spark: SparkSession, table: str) -> None:
         W.record_replacement(spark, table, replacement.load_id, "finished")
 
 
-def replace_loads(spark: SparkSession, table: str, loads: list[str], rewrite: Callable[[DataFrame], DataFrame], new: str) -> None:
-    """Store ``rewrite(sales of the loads)`` as the load ``new`` in place of them."""
+def replace_loads(spark: SparkSession, table: str, loads: list[str], rewrite: Callable[[DataFrame], DataFrame], new: str, in_place: bool = False) -> None:
+    """Store ``rewrite(sales of the loads)`` as the load ``new`` in place of them.
+    ``in_place``: see :func:`warehouse.write_load`."""
     W.record_replacement(spark, table, new, "planned", loads)
     old = spark.table(table).where(F.col(W.LOAD_COLUMN).isin(loads)).select(S.SALE_COLUMNS)
-    W.write_load(rewrite(old), table, new)
+    W.write_load(rewrite(old), table, new, in_place)
     W.record_replacement(spark, table, new, "committed")
     settle(spark, table)
 

@@ -88,7 +88,12 @@ def _dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.set(key, before)
 
 
-def write_load(sales: DataFrame, table: str, load_id: str) -> None:
+def by_month(sales: DataFrame) -> DataFrame:
+    """The sales dealt out by month, in partitions of the advisory size."""
+    return sales.hint("rebalance", "year_month")
+
+
+def write_load(sales: DataFrame, table: str, load_id: str, in_place: bool = False) -> None:
     """Write one load of sales into the month-partitioned sale table, creating
     the table if needed.
 
@@ -97,13 +102,12 @@ def write_load(sales: DataFrame, table: str, load_id: str) -> None:
     load again, after a stop or a replayed micro-batch, never stores it twice;
     other loads are untouched. Rows are rebalanced on the month first, so each
     month becomes a few files of the advisory size while adaptive execution
-    still splits a large month.
+    still splits a large month. Sales that lie by month already are written
+    ``in_place``, without that shuffle.
     """
-    rows = (
-        sales.select(S.SALE_COLUMNS)
-        .withColumn(LOAD_COLUMN, F.lit(load_id))
-        .hint("rebalance", "year_month")
-    )
+    rows = sales.select(S.SALE_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load_id))
+    if not in_place:
+        rows = by_month(rows)
     spark = sales.sparkSession
     if not table_exists(spark, table):
         rows.write.format("parquet").partitionBy("year_month", LOAD_COLUMN).saveAsTable(table)
