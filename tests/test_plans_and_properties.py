@@ -136,3 +136,26 @@ def test_window_prunes_month_partitions_of_a_stored_table(spark, sf0001):
     scan = plan_of(clean_sales(bound))
     assert re.search(r"PartitionFilters: \[[^\]]*year_month", scan)
     W.drop_database(spark, db)
+
+
+def test_both_window_summaries_read_one_copy_of_the_sales(spark):
+    """The sales are made up for the test: copies, nulls, outliers and old ones."""
+    from vehiclemarket.plans import summaries as SM
+    from vehiclemarket.plans.commands import compute_summaries
+
+    day = lambda n: dt.date(2025, 6, 30) - dt.timedelta(days=4 * n)
+    rows = [(f"V{i}", day(i % 60), 1000 + 7 * i if i % 31 else 90_000, 1000 + i * i, 1, "P", f"t{i % 3}", "NY" if i % 2 else "CA", "2025-1") for i in range(240)]
+    rows += [(*r[:6], t, s, m) for r in rows[:9] for t, s, m in ((None, "NY", "2025-1"), ("t1", None, None))]
+    rows += [("W1", None, 100, 1000, 1, "P", "t1", "NY", None), ("W2", day(1), None, None, None, "P", "t1", "NY", "2025-1"), *rows[:20]]
+    sales = spark.createDataFrame(rows, S.SALES)
+    for method in S.METHODS:
+        found = compute_summaries(sales, method)
+        read = {file.rpartition("/")[0] for name in ("summary_base", "summary_by_state") for file in found[name].inputFiles()}
+        assert len(read) == 1
+        for name, alone in (("summary_base", SM.summary_base), ("summary_by_state", SM.summary_by_state), ("summary_over_time", SM.summary_over_time)):
+            tables = [sorted((tuple(r) for r in df.collect()), key=lambda r: repr(r[:3])) for df in (found[name], alone(sales, method))]
+            assert len(tables[0]) == len(tables[1]) > 0
+            for one, other in zip(*tables, strict=True):
+                assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) if isinstance(b, float) else a == b for a, b in zip(one, other, strict=True))
+    undated = spark.createDataFrame([r for r in rows if r[1] is None], S.SALES)
+    assert all(df.count() == 0 for df in compute_summaries(undated).values())

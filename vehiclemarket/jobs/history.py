@@ -284,7 +284,8 @@ def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     states, per trailing window; the sales are cleaned once for both."""
     sales = sale_history(spark, data_dir)
     anchor = C.anchor_date(sales)
-    clean = materialize(C.clean_sales(sales).select("date", "price", "miles", "ymmt_id", "state"), "clean-sales")
+    recent = C.recent_sales(C.clean_sales(sales), anchor)
+    clean = materialize(recent.select("date", "price", "miles", "ymmt_id", "state"), "clean-sales")
     base = SM.summary_base(sales, "z_score", anchor, clean=clean)
     by_state = SM.summary_by_state(sales, "z_score", anchor, clean=clean)
     return MK.state_price_index(by_state, base)

@@ -4,6 +4,8 @@ trailing month windows."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +88,13 @@ def window_cutoffs_frame(sales: DataFrame, windows=S.MONTH_WINDOWS) -> DataFrame
     )
 
 
+def recent_sales(clean: DataFrame, anchor: dt.date | None, windows=S.MONTH_WINDOWS) -> DataFrame:
+    """The sales of the widest trailing window, which holds all others."""
+    if anchor is None:
+        return clean.where(F.lit(False))
+    return clean.where(F.col("date") > F.lit(min(window_cutoffs(anchor, windows).values())))
+
+
 def trailing_window_sales(
     clean: DataFrame, anchor: dt.date | None, windows=S.MONTH_WINDOWS
 ) -> DataFrame:
@@ -99,10 +108,7 @@ def trailing_window_sales(
     if anchor is None:
         return clean.where(F.lit(False)).withColumn("month_window", F.lit(None).cast("int"))
     cut = window_cutoffs(anchor, windows)
-    widest = min(cut.values())
-    tags = F.array_compact(
-        F.array(*[F.when(F.col("date") > F.lit(cut[m]), F.lit(m)) for m in windows])
-    )
-    return clean.where(F.col("date") > F.lit(widest)).withColumn(
-        "month_window", F.explode(tags)
-    )
+    window = F.col("month_window")
+    within = reduce(or_, [(window == F.lit(m)) & (F.col("date") > F.lit(cut[m])) for m in windows])
+    every = F.explode(F.array(*[F.lit(m) for m in windows]))
+    return recent_sales(clean, anchor, windows).withColumn("month_window", every).where(within)

@@ -37,6 +37,7 @@ def score_z(
     rows: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Add price_mean, price_stddev (sample) and z_index = |price - mean| / sd.
 
@@ -47,7 +48,8 @@ def score_z(
     stats = rows.groupBy(*keys).agg(
         F.avg("price").alias("price_mean"), F.stddev_samp("price").alias("price_stddev")
     )
-    scored = join_group_stats(rows, stats, keys, "z-stats", max_broadcast_rows, row_bound(rows))
+    bound = row_bound(rows) if bound is None else bound
+    scored = join_group_stats(rows, stats, keys, "z-stats", max_broadcast_rows, bound)
     sd = F.col("price_stddev")
     z = F.when(sd == 0, F.lit(0.0)).otherwise(F.abs((F.col("price") - F.col("price_mean")) / sd))
     return scored.withColumn("z_index", z)
@@ -57,13 +59,14 @@ def reject_z_score(
     rows: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Keep rows with z <= 3. A null z fails, so one-row groups vanish; since a
     sample z-score is at most (n - 1) / sqrt(n), groups of up to 10 rows keep
     every row."""
     cols = rows.columns
     return (
-        score_z(rows, keys, max_broadcast_rows)
+        score_z(rows, keys, max_broadcast_rows, bound)
         .where(F.col("z_index") <= F.lit(S.Z_SCORE_LIMIT))
         .select(cols)
     )
@@ -77,6 +80,7 @@ def score_mod_z(
     keys: Sequence[str] = DEFAULT_KEYS,
     approximate: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Add median_y, abs_deviation_y, median_abs_deviation_y and the signed
     modified_z_scores = 0.6745 * (price - median) / MAD, or 0 when MAD = 0.
@@ -87,7 +91,7 @@ def score_mod_z(
     """
     keys = list(keys)
     rows = not_null_keys(rows, keys)
-    bound = row_bound(rows)
+    bound = row_bound(rows) if bound is None else bound
     medians = (approx_median_mad if approximate else exact_median_mad)(
         rows, keys, "price", max_broadcast_rows=max_broadcast_rows, bound=bound
     ).drop("n")
@@ -105,12 +109,13 @@ def reject_mod_z_score(
     keys: Sequence[str] = DEFAULT_KEYS,
     approximate: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Keep rows with |modified z| < 3.5. One-row groups are kept, and a group
     whose MAD is 0 keeps every row."""
     cols = rows.columns
     return (
-        score_mod_z(rows, keys, approximate, max_broadcast_rows)
+        score_mod_z(rows, keys, approximate, max_broadcast_rows, bound)
         .where(F.abs("modified_z_scores") < F.lit(S.MOD_Z_LIMIT))
         .select(cols)
     )
@@ -170,6 +175,7 @@ def score_cooks_distance(
     rows: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Add regression_slope, regression_intercept, normxsq, mse,
     cook_distance, cook_distance_mean and is_outlier (0 when
@@ -181,7 +187,7 @@ def score_cooks_distance(
     """
     keys = list(keys)
     rows = not_null_keys(rows, keys)
-    bound = row_bound(rows)
+    bound = row_bound(rows) if bound is None else bound
     line = _line_stats(rows, keys)
     if bound > max_broadcast_rows:
         line = materialize(line, "cooks-line")
@@ -207,11 +213,12 @@ def reject_cooks_distance(
     rows: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Keep rows whose distance is below 7 times their group's mean distance."""
     cols = rows.columns
     return (
-        score_cooks_distance(rows, keys, max_broadcast_rows)
+        score_cooks_distance(rows, keys, max_broadcast_rows, bound)
         .where(F.col("is_outlier") == 0)
         .select(cols)
     )
@@ -235,11 +242,16 @@ def reject_outliers(
     keys: Sequence[str] = DEFAULT_KEYS,
     approximate: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
-    """Reject price outliers within each group of ``keys`` by ``method``."""
+    """Reject price outliers within each group of ``keys`` by ``method``.
+
+    ``bound`` is the row count of ``rows``, or a number above it, when the caller
+    has one; otherwise the rows are counted first.
+    """
     method = resolve_method(method)
     if method == "cooks_distance":
-        return reject_cooks_distance(rows, keys, max_broadcast_rows)
+        return reject_cooks_distance(rows, keys, max_broadcast_rows, bound)
     if method == "mod_z_score":
-        return reject_mod_z_score(rows, keys, approximate, max_broadcast_rows)
-    return reject_z_score(rows, keys, max_broadcast_rows)
+        return reject_mod_z_score(rows, keys, approximate, max_broadcast_rows, bound)
+    return reject_z_score(rows, keys, max_broadcast_rows, bound)

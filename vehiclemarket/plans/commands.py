@@ -2,7 +2,8 @@
 summaries with one outlier method, and write or publish each.
 
 The clean sales are written once and every summary reads that copy, so the
-de-duplication shuffle over the whole history runs once per command.
+de-duplication shuffle over the whole history runs once per command. The sales
+of the trailing windows are written apart, for the two summaries over them.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vehiclemarket.operators.clean import anchor_date, clean_sales
-from vehiclemarket.operators.groups import materialize
+from vehiclemarket import schemas as S
+from vehiclemarket.operators.clean import anchor_date, clean_sales, recent_sales
+from vehiclemarket.operators.groups import materialize, row_bound
 from vehiclemarket.operators.outliers import resolve_method
 from vehiclemarket.plans import publish as P
 from vehiclemarket.plans import summaries as SM
@@ -33,16 +35,20 @@ def compute_summaries(
     clean: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The three summaries for one method, from one cleaned copy of ``sales``:
-    ``clean``, if that is stored already. The trailing windows end at ``as_of``,
-    or else at the latest stored date."""
+    ``clean``, if that is stored already, by month. The trailing windows end at
+    ``as_of``, or else at the latest stored date."""
     method = resolve_method(method)
     anchor = as_of or anchor_date(sales)
+    recent = clean
     if clean is None:
         clean = materialize(clean_sales(sales).select(SUMMARIZED_COLUMNS), "clean-sales")
+        recent = materialize(recent_sales(clean, anchor).drop("year_month"), "recent-sales")
+    rows = row_bound(clean)
+    in_windows = rows * len(S.MONTH_WINDOWS)  # a sale counts once in each window
     return {
-        "summary_base": SM.summary_base(sales, method, anchor, approximate, clean=clean),
-        "summary_by_state": SM.summary_by_state(sales, method, anchor, approximate, clean=clean),
-        "summary_over_time": SM.summary_over_time(sales, method, approximate, clean=clean),
+        "summary_base": SM.summary_base(sales, method, anchor, approximate, clean=recent, bound=in_windows),
+        "summary_by_state": SM.summary_by_state(sales, method, anchor, approximate, clean=recent, bound=in_windows),
+        "summary_over_time": SM.summary_over_time(sales, method, approximate, clean=clean, bound=rows),
     }
 
 

@@ -44,7 +44,8 @@ def windowed_sales(
     them instead of de-duplicating again.
 
     The anchor is ``as_of`` or else the latest date of the whole stored table,
-    before cleaning. ``clean`` may pass already cleaned sales.
+    before cleaning. ``clean`` may pass cleaned sales that are written already;
+    they are tagged on each read rather than written again.
 
     ``prune_partitions`` adds a bound on the month label, so that a table
     partitioned by ``year_month`` reads only the months from the widest
@@ -60,7 +61,8 @@ def windowed_sales(
     rows = clean if clean is not None else clean_sales(sales)
     tagged = not_null_keys(trailing_window_sales(rows, anchor, tuple(windows)), group_keys)
     # Only what the outlier passes and the measures read is written.
-    return materialize(tagged.select("date", "price", "miles", *group_keys, "month_window"), "window-sales")
+    tagged = tagged.select("date", "price", "miles", *group_keys, "month_window")
+    return tagged if clean is not None else materialize(tagged, "window-sales")
 
 
 def windowed_summary(
@@ -69,12 +71,14 @@ def windowed_summary(
     method: str | None = "z_score",
     approximate: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """The fourteen measures per (group_keys, month_window) over the rows that
     survive outlier rejection; groups with fewer than two survivors, which
-    have no standard deviation, are left out."""
+    have no standard deviation, are left out. ``bound``: see
+    :func:`outliers.reject_outliers`."""
     keys = [*group_keys, "month_window"]
-    kept = reject_outliers(rows, method, keys, approximate, max_broadcast_rows)
+    kept = reject_outliers(rows, method, keys, approximate, max_broadcast_rows, bound)
     return (
         kept.groupBy(*keys)
         .agg(*measure_aggregates())
@@ -92,11 +96,12 @@ def summary_base(
     clean: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     prune_partitions: bool = False,
+    bound: int | None = None,
 ) -> DataFrame:
     """Per vehicle type: the trailing 3- and 6-month market price statistics."""
     method = resolve_method(method)
     rows = windowed_sales(sales, ["ymmt_id"], as_of, clean=clean, prune_partitions=prune_partitions)
-    out = windowed_summary(rows, ["ymmt_id"], method, approximate, max_broadcast_rows)
+    out = windowed_summary(rows, ["ymmt_id"], method, approximate, max_broadcast_rows, bound)
     return out.select([F.col(f.name).cast(f.dataType) for f in S.SUMMARY_BASE.fields])
 
 
@@ -108,13 +113,14 @@ def summary_by_state(
     clean: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     prune_partitions: bool = False,
+    bound: int | None = None,
 ) -> DataFrame:
     """Per vehicle type and state; sales without a state are left out."""
     method = resolve_method(method)
     rows = windowed_sales(
         sales, ["ymmt_id", "state"], as_of, clean=clean, prune_partitions=prune_partitions
     )
-    out = windowed_summary(rows, ["ymmt_id", "state"], method, approximate, max_broadcast_rows)
+    out = windowed_summary(rows, ["ymmt_id", "state"], method, approximate, max_broadcast_rows, bound)
     return out.select([F.col(f.name).cast(f.dataType) for f in S.SUMMARY_BY_STATE.fields])
 
 
@@ -140,13 +146,14 @@ def summary_over_time(
     approximate: bool = False,
     clean: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Per vehicle type and sale month over all history: the survivor count
     and price total. Month labels stay as stored ('2025-3')."""
     method = resolve_method(method)
     keys = ["ymmt_id", "year_month"]
     rows = monthly_sales(sales, clean)
-    kept = reject_outliers(rows, method, keys, approximate, max_broadcast_rows)
+    kept = reject_outliers(rows, method, keys, approximate, max_broadcast_rows, bound)
     out = kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_records"), F.sum("price").alias("price_total")
     )
