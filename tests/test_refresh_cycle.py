@@ -90,6 +90,31 @@ def test_a_vanished_file_holds_up_no_other(spark, sf0001, new_warehouse, monkeyp
     assert sorted(W.read_sales(spark, wh.sales_table).collect(), key=repr) == sorted(W.read_sales(spark, once.sales_table).collect(), key=repr)
 
 
+def test_an_import_reads_the_lines_twice(spark, new_warehouse):
+    """Once to list the files and once to store their sales. The lines are made up
+    for the test; some lack fields or come twice."""
+    times = [dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2), None]
+    line = lambda file, n, vin, day: (file, n, times[n % 3], vin, day, "100", "1000", None)
+    rows = [line(f"{n % 3}.csv", n, f"1ABCDEFGXHJ{n:06}", "2025-03-01") for n in range(9)]
+    rows += [line("0.csv", 3, "1ABCDEFGXHJ000003", "2025-03-01"), line("1.csv", 10, None, None), line("3.csv", 1, "1ABCDEFGXHJ000011", "March")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), S.DUMP_ROWS)
+    types = spark.createDataFrame([("1ABCDEFGHJ", "2020", "m", "o", "t", "a")], S.VEHICLE_TYPES)
+    zips = spark.createDataFrame([("00501", "NY")], S.ZIP_STATES)
+    wh = new_warehouse()
+    assert I.import_dump_files_once(spark, wh, lines, types, zips) == 1
+    assert read.value == 2 * len(rows)
+    assert {r.dump_file: r.rows for r in spark.table(wh.table(wh.load_log)).collect()} == {"0.csv": 4, "1.csv": 4, "2.csv": 3, "3.csv": 1}
+    assert W.read_sales(spark, wh.sales_table).count() == 10
+    assert I.import_dump_files_once(spark, wh, lines, types, zips) == 0
+    assert read.value == 3 * len(rows)
+
+
 @pytest.mark.parametrize("steps", [None, 1, 2, 3])
 def test_late_sales_are_added_to_expired_months_once(spark, new_warehouse, steps):
     """Lines, catalog and published totals are made up for the test."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclemarket import schemas as S
-from vehiclemarket.operators.clean import clean_sales
+from vehiclemarket.operators.clean import anchor_date, clean_sales
 from vehiclemarket.operators.outliers import resolve_method
 from vehiclemarket.plans import warehouse as W
 from vehiclemarket.plans.commands import SUMMARIZED_COLUMNS, compute_summaries
@@ -75,8 +75,11 @@ def renew_summaries(spark: SparkSession, wh: W.Warehouse, method: str | None = "
     if not changed:
         return []
     _clean_anew(spark, clean_table, stored, changed)
+    # The latest stored date, at which the windows end, lies in the latest month.
+    months = {row[2] for row in kept | arrived} - {UNDATED}
+    as_of = anchor_date(stored.where(_in_months([max(months)]))) if months else None
     sales = stored.select(S.SALE_COLUMNS)
-    for name, df in compute_summaries(sales, method, clean=spark.table(clean_table).select(SUMMARIZED_COLUMNS)).items():
+    for name, df in compute_summaries(sales, method, as_of=as_of, clean=spark.table(clean_table).select(SUMMARIZED_COLUMNS)).items():
         replace_table(df, stored_summary(wh, name, method))
     replace_table(spark.createDataFrame(sorted(kept | arrived, key=repr), COVERED_SCHEMA), covered_table)
     return changed

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vehiclemarket import schemas as S
 from vehiclemarket.operators.enrich import import_rows
+from vehiclemarket.operators.groups import materialize
 from vehiclemarket.operators.parse import malformed_sale_rows, parse_sale_dumps
 from vehiclemarket.operators.repair import repaired_lines, unusable_lines, usable_sales
 from vehiclemarket.plans import warehouse as W
@@ -94,17 +95,24 @@ def waiting_dump_files(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFram
     return files.join(waiting, "load_id", "left_semi").select("load_id", "dump_file", "missing")
 
 
-def _next_load(spark: SparkSession, wh: W.Warehouse, dump_rows: DataFrame, files_per_load: int | None) -> str | None:
+def dump_files(dump_rows: DataFrame) -> DataFrame:
+    """``dump_file``, ``landed`` and ``rows`` for each dump file, written once, so
+    that planning and recording loads never reads the lines again."""
+    files = dump_rows.groupBy("dump_file").agg(F.min("dump_time").alias("landed"), F.count(F.lit(1)).alias("rows"))
+    return materialize(files, "dump-files")
+
+
+def _next_load(spark: SparkSession, wh: W.Warehouse, here: DataFrame, files_per_load: int | None) -> str | None:
     """The id of a load that was planned and not finished, if all its files
-    are at hand, or else of a new one, planned here, over the files that no load
+    are ``here``, or else of a new one, planned now, over the files that no load
     has yet, the oldest landing first; None if there is no such file."""
     plan, log = _plan_and_log(spark, wh)
-    waiting = waiting_dump_files(spark, wh, dump_rows).select("load_id")
+    waiting = waiting_dump_files(spark, wh, here).select("load_id")
     unfinished = plan.join(log, "dump_file", "left_anti").join(waiting, "load_id", "left_anti").agg(F.min("load_id")).first()[0]
     if unfinished:
         return unfinished
     taken = log.select("dump_file").unionByName(plan.select("dump_file")).unionByName(withdrawn_files(spark, wh))
-    pending = dump_rows.groupBy("dump_file").agg(F.min("dump_time").alias("landed")).join(taken, "dump_file", "left_anti")
+    pending = here.join(taken, "dump_file", "left_anti")
     if files_per_load is not None:
         pending = pending.orderBy("landed", "dump_file").limit(files_per_load)
     load_id = W.new_load_id("files")
@@ -143,16 +151,17 @@ def import_dump_files_once(
     """
     W.create_database(spark, wh.database, database_location)
     catalog, zips = store_lookups(spark, wh, vehicle_types, zip_states)
+    here = dump_files(dump_rows)
     done = 0
     while stop_after_loads is None or done < stop_after_loads:
-        load_id = _next_load(spark, wh, dump_rows, files_per_load)
+        load_id = _next_load(spark, wh, here, files_per_load)
         if load_id is None:
             break
         files = _plan_and_log(spark, wh)[0].where(F.col("load_id") == load_id).select("dump_file")
         lines = dump_rows.join(files, "dump_file", "left_semi")
         W.write_load(to_sales(lines, catalog, zips, max_broadcast_rows), wh.sales_table, load_id)
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        counts = lines.groupBy("dump_file").agg(F.count(F.lit(1)).alias("rows")).withColumn("loaded_at", F.lit(loaded_at))
+        counts = here.join(files, "dump_file", "left_semi").select("dump_file", "rows", F.lit(loaded_at).alias("loaded_at"))
         counts.write.mode("append").format("parquet").saveAsTable(wh.table(wh.load_log))
         done += 1
     return done
