@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from vehiclemarket import schemas as S
 from vehiclemarket.plans import warehouse as W
@@ -102,3 +103,25 @@ def test_stored_sales_stay_in_place_if_few_are_replaced(spark, stored, monkeypat
     assert "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 1  # of the added sales, by month
     assert sales(spark, wh) == Counter({(1, MAY, 500): 2, (2, None, 600): 1} | {(v, MAY, 10): 2 for v in range(2, 9)})
+
+
+@pytest.mark.parametrize("open_months", [2, 50])
+def test_sales_are_copied_in_place_without_a_sort(spark, stored, monkeypatch, open_months):
+    """Made-up sales of six months and undated ones, some stored twice or with nulls."""
+    monkeypatch.setattr(W, "OPEN_MONTHS", open_months)
+    rows = [(f"V{n}", dt.date(2025, n % 6 + 1, 1), n, None if n % 5 else n, None, "P", None, "NY", f"2025-{n % 6 + 1}") for n in range(60)]
+    sales = spark.createDataFrame([*rows, *rows[:7], ("U", None, 1, 1, 1, "P", "t", None, None)], S.SALES).coalesce(1)
+    table, plans, insert = stored[0].sales_table, [], DataFrameWriter.insertInto
+
+    def explained(writer, name, overwrite=None):
+        writer._df.createOrReplaceTempView("copied_sales")
+        plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE {name} SELECT * FROM copied_sales").first()[0])
+        insert(writer, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    for load, in_place in (("copy", True), ("dealt", False)):
+        W.write_load(sales, table, load, in_place)
+        assert sorted(W.read_load(spark, table, load).collect(), key=repr) == sorted(sales.collect(), key=repr)
+    assert ["Sort [" in plan for plan in plans] == [False, True]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before

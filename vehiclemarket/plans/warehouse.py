@@ -26,6 +26,7 @@ from vehiclemarket.sources.catalog import ensure_table, table_exists
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LOAD_COLUMN = "load_id"
 DROP_BATCH = 500  # partitions dropped per catalog call
+OPEN_MONTHS = 50  # files that a task writes at once; it sorts the rows of further months
 REPLACEMENTS_SCHEMA = "replacement string, step string, load_id string, at timestamp"
 
 
@@ -73,19 +74,24 @@ def store_once(df: DataFrame, table: str) -> DataFrame:
 
 
 @contextlib.contextmanager
-def _dynamic_partition_overwrite(spark: SparkSession):
+def _dynamic_partition_overwrite(spark: SparkSession, open_months: int = 0):
     """Overwrite only the partitions a write holds, for the writes in this
-    block, whatever the session's own setting."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    block, whatever the session's own setting. With ``open_months``, a task keeps
+    the files of so many months open rather than sort its rows by month first."""
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    if open_months:
+        settings["spark.sql.maxConcurrentOutputFileWriters"] = str(open_months)
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def by_month(sales: DataFrame) -> DataFrame:
@@ -103,7 +109,9 @@ def write_load(sales: DataFrame, table: str, load_id: str, in_place: bool = Fals
     other loads are untouched. Rows are rebalanced on the month first, so each
     month becomes a few files of the advisory size while adaptive execution
     still splits a large month. Sales that lie by month already are written
-    ``in_place``, without that shuffle.
+    ``in_place``, without that shuffle. Their tasks may read large files, so they
+    write each row to its month's file as it comes: a sort by month would hold
+    all of a task's rows, and spill.
     """
     rows = sales.select(S.SALE_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load_id))
     if not in_place:
@@ -112,7 +120,7 @@ def write_load(sales: DataFrame, table: str, load_id: str, in_place: bool = Fals
     if not table_exists(spark, table):
         rows.write.format("parquet").partitionBy("year_month", LOAD_COLUMN).saveAsTable(table)
         return
-    with _dynamic_partition_overwrite(spark):
+    with _dynamic_partition_overwrite(spark, OPEN_MONTHS if in_place else 0):
         rows.write.insertInto(table, overwrite=True)
 
 
